@@ -9,18 +9,18 @@ from trailhouse.functions import patterns
 
 
 def _number(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.when(
-        text.rlike(pattern), F.regexp_extract(text, pattern, group).try_cast("double")
-    )
+    # One regex evaluation: an unmatched text extracts '' and becomes NULL.
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast("double")
 
 
 def performance_seconds(performance: Column) -> Column:
     """``H:MM:SS h`` as 3600*H + 60*MM + SS; fields are not range-checked."""
-    p = patterns.CLOCK
-    hours = F.regexp_extract(performance, p, 1).try_cast("double")
-    minutes = F.regexp_extract(performance, p, 2).try_cast("double")
-    seconds = F.regexp_extract(performance, p, 3).try_cast("double")
-    return F.when(performance.rlike(p), hours * 3600 + minutes * 60 + seconds)
+    # A matching text holds exactly three digit runs: hours, minutes, seconds.
+    fields = F.regexp_extract_all(performance, F.lit(r"\d+"), 0)
+    hours = fields[0].try_cast("double")
+    minutes = fields[1].try_cast("double")
+    seconds = fields[2].try_cast("double")
+    return F.when(performance.rlike(patterns.CLOCK), hours * 3600 + minutes * 60 + seconds)
 
 
 def performance_km(performance: Column) -> Column:
@@ -35,9 +35,8 @@ def event_hours(length: Column) -> Column:
 
 def event_distance_km(length: Column) -> Column:
     """Race distance in km: ``50km`` as is, ``100mi`` times 1.60934, unrounded."""
-    return F.when(length.rlike(patterns.KM), _number(length, patterns.KM)).when(
-        length.rlike(patterns.MILES),
-        _number(length, patterns.MILES) * F.lit(patterns.KM_PER_MILE),
+    return F.coalesce(
+        _number(length, patterns.KM), _number(length, patterns.MILES) * F.lit(patterns.KM_PER_MILE)
     )
 
 

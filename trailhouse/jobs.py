@@ -3,9 +3,9 @@
 Each job takes a ``SparkSession`` and a folder holding the input tables as
 ``<name>.parquet`` (``race_results``, ``landed_lines``, ``landing_files``) and
 returns a lazy DataFrame with the job's answer. Analytics over silver or gold
-build those layers in the same plan from the raw results, so Spark reuses the
-shared exchanges; jobs that must store tables (streams, refreshes) write under
-the session's shared checkpoint folder and return what was stored.
+read those layers as stored tables, built once per input state under the
+session's shared checkpoint folder; jobs whose point is to store tables
+(streams, refreshes) write fresh ones there and return what was stored.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.operators import analytics, clean, profile, star, validate
 from trailhouse.plans.gold import GOLD_TABLES, gold_refresh, table_counts
+from trailhouse.plans.layers import stored_layer, stored_layers
 from trailhouse.rules import CURRENT_RULES, FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
@@ -30,24 +31,35 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch silver: cleaned, keyed and deduplicated results."""
-    return clean.silver_results(bronze(spark, data_dir), CURRENT_RULES)
+    """Batch silver (cleaned, keyed, deduplicated results), stored once per input state."""
+    return stored_layer(
+        spark,
+        "silver",
+        [input_path(data_dir, "race_results")],
+        repr(CURRENT_RULES),
+        lambda: clean.silver_results(bronze(spark, data_dir), CURRENT_RULES),
+    )
+
+
+def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five gold tables rebuilt from stored silver, stored once per input state."""
+    return stored_layers(
+        spark,
+        "gold",
+        [input_path(data_dir, "race_results")],
+        repr(CURRENT_RULES),
+        lambda folder: gold_refresh(spark, silver(spark, data_dir), folder),
+    )
 
 
 def _gold(spark: SparkSession, data_dir: str):
-    s = silver(spark, data_dir)
-    fact = star.fct_results(s)
-    events = star.dim_event(s)
-    athletes = star.dim_athlete(s)
-    return s, events, athletes, fact
+    g = gold(spark, data_dir)
+    return silver(spark, data_dir), g["dim_event"], g["dim_athlete"], g["fct_results"]
 
 
 def _marts(spark: SparkSession, data_dir: str):
-    s, events, athletes, fact = _gold(spark, data_dir)
-    return (
-        star.mart_distance_events(fact, events, athletes),
-        star.mart_time_events(fact, events, athletes),
-    )
+    g = gold(spark, data_dir)
+    return g["mart_distance_events"], g["mart_time_events"]
 
 
 # ---------------------------------------------------------------- cleaning
@@ -210,7 +222,7 @@ def filter_results(spark, data_dir):
 
 
 def dim_event(spark, data_dir):
-    return star.dim_event(silver(spark, data_dir))
+    return gold(spark, data_dir)["dim_event"]
 
 
 def dim_event_per_class(spark, data_dir):
@@ -218,23 +230,23 @@ def dim_event_per_class(spark, data_dir):
 
 
 def dim_athlete(spark, data_dir):
-    return star.dim_athlete(silver(spark, data_dir))
+    return gold(spark, data_dir)["dim_athlete"]
 
 
 def fct_results(spark, data_dir):
-    return star.fct_results(silver(spark, data_dir))
+    return gold(spark, data_dir)["fct_results"]
 
 
 def mart_distance_events(spark, data_dir):
-    return _marts(spark, data_dir)[0]
+    return gold(spark, data_dir)["mart_distance_events"]
 
 
 def mart_time_events(spark, data_dir):
-    return _marts(spark, data_dir)[1]
+    return gold(spark, data_dir)["mart_time_events"]
 
 
 def gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all five gold tables from batch silver into a fresh gold folder."""
+    """Rebuild all five gold tables from silver into a fresh gold folder."""
     gold_dir = f"{new_run_dir(spark, 'gold-refresh')}/gold"
     paths = gold_refresh(spark, silver(spark, data_dir), gold_dir)
     return table_counts(spark, {n: paths[n] for n in GOLD_TABLES})
@@ -386,28 +398,22 @@ def fact_row_parity(spark, data_dir):
 
 
 def mart_fanout(spark, data_dir):
-    s, events, athletes, fact = _gold(spark, data_dir)
-    return validate.mart_fanout(
-        fact, star.mart_distance_events(fact, events, athletes), star.mart_time_events(fact, events, athletes)
-    )
+    g = gold(spark, data_dir)
+    return validate.mart_fanout(g["fct_results"], g["mart_distance_events"], g["mart_time_events"])
 
 
 def mart_completeness(spark, data_dir):
-    s, events, athletes, fact = _gold(spark, data_dir)
-    return validate.mart_completeness(
-        fact, star.mart_distance_events(fact, events, athletes), star.mart_time_events(fact, events, athletes)
-    )
+    g = gold(spark, data_dir)
+    return validate.mart_completeness(g["fct_results"], g["mart_distance_events"], g["mart_time_events"])
 
 
 def duplicate_dimension_rows(spark, data_dir):
-    return validate.duplicate_dimension_rows(star.dim_athlete(silver(spark, data_dir)), "athlete_id")
+    return validate.duplicate_dimension_rows(gold(spark, data_dir)["dim_athlete"], "athlete_id")
 
 
 def silver_mart_parity(spark, data_dir):
-    s, events, athletes, fact = _gold(spark, data_dir)
-    return validate.silver_mart_parity(
-        s, star.mart_distance_events(fact, events, athletes), star.mart_time_events(fact, events, athletes)
-    )
+    g = gold(spark, data_dir)
+    return validate.silver_mart_parity(silver(spark, data_dir), g["mart_distance_events"], g["mart_time_events"])
 
 
 def mixed_type_events(spark, data_dir):
@@ -419,13 +425,13 @@ def mixed_type_event_rows(spark, data_dir):
 
 
 def gold_reconciliation_report(spark, data_dir):
-    s, events, athletes, fact = _gold(spark, data_dir)
+    g = gold(spark, data_dir)
     return validate.gold_reconciliation_report(
-        s,
-        events,
-        athletes,
-        fact,
-        star.mart_distance_events(fact, events, athletes),
-        star.mart_time_events(fact, events, athletes),
+        silver(spark, data_dir),
+        g["dim_event"],
+        g["dim_athlete"],
+        g["fct_results"],
+        g["mart_distance_events"],
+        g["mart_time_events"],
     )
 

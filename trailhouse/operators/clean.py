@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions import dates, keys, measures, patterns, text
 from trailhouse.rules import CURRENT_RULES, CleaningRules
-from trailhouse.schemas import DEDUP_KEYS, SILVER_COLUMNS
+from trailhouse.schemas import RESULT_KEY, SILVER_COLUMNS
 
 # Silver rules in the order they apply; a dropped row is charged to the first.
 RULE_NAMES = [
@@ -102,11 +102,38 @@ def results_keys(df: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before any later filter runs.
+
+    Catalyst pushes a filter below the projection that defines its columns
+    and inlines their expressions, so a filter on the parsed speed would
+    evaluate every regular expression again (and generate code too large for
+    the JIT). A filter is never pushed below a generator, so passing the row
+    through a one-element ``inline`` makes the parse run once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a batch input over every core when its scan yields fewer splits.
+
+    Cleaning is CPU-bound (regular expressions, SHA-256). A large input
+    already scans in many splits and is returned unchanged; a small one (a
+    single Parquet row group, say) is hash-partitioned on all its columns so
+    the work runs on all cores without a sort.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def prepare_results(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Every bronze row normalised, parsed and keyed, before any filter."""
-    return results_keys(
-        parse_event_date(parse_results_measures(normalize_results_text(bronze, rules)), rules)
-    )
+    parsed = parse_event_date(parse_results_measures(normalize_results_text(bronze, rules)), rules)
+    return computed_once(results_keys(parsed))
 
 
 def rule_keep_conditions(rules: CleaningRules = CURRENT_RULES) -> list[tuple[str, Column]]:
@@ -154,8 +181,13 @@ def apply_silver_rules(prepared: DataFrame, rules: CleaningRules = CURRENT_RULES
     return prepared.filter(keep)
 
 
-def deduplicate_results(df: DataFrame, keys_: list[str] = DEDUP_KEYS) -> DataFrame:
-    """One row per deduplication key.
+def deduplicate_results(df: DataFrame, keys_: list[str] = RESULT_KEY) -> DataFrame:
+    """One row per result.
+
+    A result is one (event_id, athlete_id, athlete_performance). ``result_id``
+    hashes exactly these (the event key already fixes the date), so the
+    single key ``result_id`` deduplicates the same groups with a third of
+    the key bytes to shuffle, sort and keep in streaming state.
 
     A stream keeps the first copy it sees, with the keys in its state store
     for the whole history (no watermark: results arrive decades late). A
@@ -175,7 +207,7 @@ def deduplicate_results(df: DataFrame, keys_: list[str] = DEDUP_KEYS) -> DataFra
 
 def silver_results(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Bronze to silver: normalise, parse, key, filter, deduplicate, project."""
-    kept = apply_silver_rules(prepare_results(bronze, rules), rules).select(*SILVER_COLUMNS)
+    kept = apply_silver_rules(prepare_results(spread_rows(bronze), rules), rules).select(*SILVER_COLUMNS)
     return deduplicate_results(kept) if rules.deduplicate else kept
 
 
@@ -186,18 +218,18 @@ def drop_reasons(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> Dat
     distinct deduplication keys among the surviving rows. All eight rules are
     reported, with zero where nothing was dropped.
     """
-    prepared = prepare_results(bronze, rules)
+    prepared = prepare_results(spread_rows(bronze), rules)
     label = None
     for name, cond in rule_keep_conditions(rules):
         dropped = ~F.coalesce(cond, F.lit(False))
         label = (
             F.when(dropped, F.lit(name)) if label is None else label.when(dropped, F.lit(name))
         )
-    labelled = prepared.select(label.alias("_rule"), *DEDUP_KEYS)
+    labelled = prepared.select(label.alias("_rule"), "result_id")
     survives = F.col("_rule").isNull()
     counts = [F.count_if(F.col("_rule") == name).alias(name) for name in RULE_NAMES[:-1]]
     passing = F.count_if(survives)
-    distinct_kept = F.count_distinct(F.when(survives, F.struct(*DEDUP_KEYS)))
+    distinct_kept = F.count_distinct(F.when(survives, F.col("result_id")))
     duplicates = passing - distinct_kept if rules.deduplicate else F.lit(0).cast("long")
     totals = labelled.agg(*counts, duplicates.alias("duplicate"))
     stacked = ", ".join(f"'{n}', `{n}`" for n in RULE_NAMES)

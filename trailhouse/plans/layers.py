@@ -1,0 +1,94 @@
+"""Stored layers: build silver and gold once per input state, then read them.
+
+Analytics, profiling and reconciliation jobs all start from silver or gold.
+Rebuilding silver (regular expressions and SHA-256 over every raw row) for
+each dashboard query would repeat the most expensive work of the warehouse,
+so each layer is written once to the shared work folder and read back by
+every later job. A stored layer is keyed by its inputs' size, file count and
+modification time, the cleaning rules and the library's code, so a change to
+any of them builds a fresh copy; stale copies are never read.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailhouse.sources.tables import materialize, read_table, shared_work_dir
+
+_CODE_ROOT = Path(__file__).resolve().parent.parent
+
+
+def _code_version() -> str:
+    digest = hashlib.sha256()
+    for path in sorted(_CODE_ROOT.rglob("*.py")):
+        digest.update(path.relative_to(_CODE_ROOT).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Size, file count and modification time of each input path."""
+    parts = []
+    for p in paths:
+        hpath, fs = _hadoop_fs(spark, p)
+        status = fs.getFileStatus(hpath)
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return "\n".join(parts)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def stored_layer(
+    spark: SparkSession,
+    name: str,
+    inputs: list[str],
+    settings: str,
+    build: Callable[[], DataFrame],
+) -> DataFrame:
+    """The stored table ``name`` for these inputs, built by ``build`` if missing."""
+    key = hashlib.sha256(
+        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
+    ).hexdigest()[:20]
+    path = f"{shared_work_dir(spark)}/layers/{name}-{key}"
+    if not _complete(spark, path):
+        materialize(build(), path)
+    return read_table(spark, path)
+
+
+def stored_layers(
+    spark: SparkSession,
+    name: str,
+    inputs: list[str],
+    settings: str,
+    build: Callable[[str], dict[str, str]],
+) -> dict[str, DataFrame]:
+    """Several stored tables written together by ``build(folder)``.
+
+    ``build`` returns table name to path; a ``_COMPLETE`` table lists them.
+    """
+    key = hashlib.sha256(
+        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
+    ).hexdigest()[:20]
+    folder = f"{shared_work_dir(spark)}/layers/{name}-{key}"
+    marker = f"{folder}/_tables"
+    if not _complete(spark, marker):
+        paths = build(folder)
+        spark.createDataFrame([(n, p) for n, p in paths.items()], "table string, path string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(marker)
+    listed = {r["table"]: r["path"] for r in read_table(spark, marker).collect()}
+    return {n: read_table(spark, p) for n, p in listed.items()}

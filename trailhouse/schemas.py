@@ -56,6 +56,8 @@ SILVER_COLUMNS = [
 
 # One result per (event, athlete profile, performance text).
 DEDUP_KEYS = ["event_id", "athlete_id", "athlete_performance"]
+# The hash of exactly those three, used as the single deduplication key.
+RESULT_KEY = ["result_id"]
 
 EVENT_ATTRIBUTES = [
     "event_name",
