@@ -40,9 +40,13 @@ def rounded_mean(values: Column, places: int, decimal_type: str = SPEED_DECIMAL)
 
 
 def exact_mean(values: Column, decimal_type: str = SPEED_DECIMAL) -> Column:
-    """Unrounded mean from an exact decimal sum, as a double."""
+    """Unrounded mean from an exact decimal sum, as a double.
+
+    The sum is exact and rounded to a double once, so the mean does not
+    depend on the order in which partitions are added.
+    """
     n = F.count(values)
-    return F.when(n > 0, (exact_sum(values, decimal_type) / n).cast("double"))
+    return F.when(n > 0, exact_sum(values, decimal_type).cast("double") / n)
 
 
 def percentage(part: Column, whole: Column) -> Column:
