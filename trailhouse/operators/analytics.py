@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.stats import exact_mean, percentage, rounded_mean
 
-SPEED = F.col("athlete_average_speed")
+SPEED_COLUMN = "athlete_average_speed"
+
+
+def _speed() -> Column:
+    return F.col(SPEED_COLUMN)
 
 
 def yearly_participation(silver: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def top_countries(silver: DataFrame, n: int = 15) -> DataFrame:
     """The n countries with most results and their mean speed (2 places)."""
     return (
         silver.groupBy("athlete_country")
-        .agg(F.count(F.lit(1)).alias("total_results"), rounded_mean(SPEED, 2).alias("avg_speed"))
+        .agg(F.count(F.lit(1)).alias("total_results"), rounded_mean(_speed(), 2).alias("avg_speed"))
         .orderBy(F.col("total_results").desc(), F.col("athlete_country").asc_nulls_first())
         .limit(n)
     )
@@ -48,9 +52,9 @@ def gender_speed_stats(silver: DataFrame) -> DataFrame:
         .groupBy("athlete_gender")
         .agg(
             F.count(F.lit(1)).alias("total_results"),
-            rounded_mean(SPEED, 3).alias("avg_speed"),
-            F.round(F.min(SPEED), 3).alias("min_speed"),
-            F.round(F.max(SPEED), 3).alias("max_speed"),
+            rounded_mean(_speed(), 3).alias("avg_speed"),
+            F.round(F.min(_speed()), 3).alias("min_speed"),
+            F.round(F.max(_speed()), 3).alias("max_speed"),
         )
         .orderBy("athlete_gender")
     )
@@ -76,7 +80,7 @@ def top_events(silver: DataFrame, n: int = 10) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_finishers"),
             F.count_distinct("year_of_event").alias("years_held"),
-            rounded_mean(SPEED, 2).alias("avg_speed"),
+            rounded_mean(_speed(), 2).alias("avg_speed"),
         )
         .orderBy(F.col("total_finishers").desc(), *[F.col(k).asc_nulls_first() for k in keys])
         .limit(n)
@@ -89,7 +93,7 @@ def age_category_speed(silver: DataFrame) -> DataFrame:
     return (
         silver.filter(F.col("athlete_age_category").isNotNull() & F.col("athlete_gender").isin("M", "F"))
         .groupBy("athlete_age_category", "athlete_gender")
-        .agg(F.count(F.lit(1)).alias("race_count"), rounded_mean(SPEED, 3).alias("avg_speed"))
+        .agg(F.count(F.lit(1)).alias("race_count"), rounded_mean(_speed(), 3).alias("avg_speed"))
         .orderBy("athlete_age_category", "athlete_gender")
     )
 
@@ -97,8 +101,8 @@ def age_category_speed(silver: DataFrame) -> DataFrame:
 def speed_histogram(silver: DataFrame) -> DataFrame:
     """Rows per speed rounded half-up to 0.1 km/h."""
     return (
-        silver.filter(SPEED.isNotNull())
-        .groupBy(F.round(SPEED, 1).alias("speed_bucket"))
+        silver.filter(_speed().isNotNull())
+        .groupBy(F.round(_speed(), 1).alias("speed_bucket"))
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("speed_bucket")
     )
@@ -129,7 +133,7 @@ def speed_by_distance(silver: DataFrame, min_results: int = 1000) -> DataFrame:
     """Mean speed (3 places) per distance with strictly more than min_results rows."""
     return (
         _distance_groups(silver)
-        .agg(rounded_mean(SPEED, 3).alias("avg_speed"), F.count(F.lit(1)).alias("total_results"))
+        .agg(rounded_mean(_speed(), 3).alias("avg_speed"), F.count(F.lit(1)).alias("total_results"))
         .filter(F.col("total_results") > min_results)
         .orderBy("event_distance_km", "event_distance_length")
     )
@@ -153,9 +157,9 @@ def monthly_event_counts(distance_mart: DataFrame, since: str = "1990-01-01") ->
 def _speed_range(mart: DataFrame, label: str) -> DataFrame:
     return mart.agg(
         F.lit(label).alias("event_type"),
-        F.min(SPEED).alias("minimum_speed"),
-        F.max(SPEED).alias("maximum_speed"),
-        exact_mean(SPEED).alias("average_speed"),
+        F.min(_speed()).alias("minimum_speed"),
+        F.max(_speed()).alias("maximum_speed"),
+        exact_mean(_speed()).alias("average_speed"),
     )
 
 

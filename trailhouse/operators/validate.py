@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from trailhouse.functions import dates, patterns
 from trailhouse.schemas import DEDUP_KEYS
 
-SPEED = F.col("athlete_average_speed")
+SPEED_COLUMN = "athlete_average_speed"
+
+
+def _speed() -> Column:
+    return F.col(SPEED_COLUMN)
 
 
 def counts_row(tables: dict[str, DataFrame], conditions: dict[str, Column] | None = None) -> DataFrame:
@@ -62,9 +66,9 @@ def rule_conditions() -> dict[str, Column]:
         "stage_event": length.contains("/"),
         "multi_day_performance": perf.rlike(patterns.MULTI_DAY),
         "null_event_date": F.col("event_date").isNull(),
-        "bad_speed": SPEED.isNull() | (SPEED <= 0),
-        "null_speed": SPEED.isNull(),
-        "null_speed_km_event": SPEED.isNull() & length.rlike(patterns.KM),
+        "bad_speed": _speed().isNull() | (_speed() <= 0),
+        "null_speed": _speed().isNull(),
+        "null_speed_km_event": _speed().isNull() & length.rlike(patterns.KM),
     }
 
 
@@ -75,8 +79,10 @@ def rule_violations(silver: DataFrame) -> DataFrame:
     return _stack(one, list(conds), "rule", "violations")
 
 
-def is_cross_month(dates_text: Column = F.col("event_dates")) -> Column:
-    return dates_text.rlike(patterns.CROSS_MONTH)
+def is_cross_month(dates_text: Column | None = None) -> Column:
+    """Whether the date text is a range crossing a month boundary."""
+    text = F.col("event_dates") if dates_text is None else dates_text
+    return text.rlike(patterns.CROSS_MONTH)
 
 
 def cross_month_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def silver_validation_report(silver: DataFrame, min_year: int = 1900, max_year:
     row_checks = {
         **conds,
         "birth_year_range": year.isNotNull() & ~year.between(min_year, max_year),
-        "speed_range": ~SPEED.between(min_speed, max_speed),
+        "speed_range": ~_speed().between(min_speed, max_speed),
         "gender_mismatch": gender_mismatch(silver),
     }
     one = silver.agg(
