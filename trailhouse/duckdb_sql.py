@@ -315,6 +315,11 @@ AGE_CATEGORY_SPEED = _with_silver(f"""SELECT athlete_age_category, athlete_gende
 FROM silver WHERE athlete_age_category IS NOT NULL AND athlete_gender IN ('M', 'F')
 GROUP BY athlete_age_category, athlete_gender ORDER BY athlete_age_category, athlete_gender""")
 
+SPEED_BY_AGE_AND_TYPE = _with_silver(f"""SELECT athlete_age_category, athlete_gender, event_type, count(*) AS race_count,
+  {_mean_half_up('athlete_average_speed', 3)} AS avg_speed
+FROM silver WHERE athlete_age_category IS NOT NULL AND athlete_gender IN ('M', 'F') AND event_type IS NOT NULL
+GROUP BY athlete_age_category, athlete_gender, event_type ORDER BY athlete_age_category, athlete_gender, event_type""")
+
 SPEED_HISTOGRAM = _with_silver("""SELECT CAST((CAST(round(athlete_average_speed * 1000) AS BIGINT) + 50) // 100 AS DOUBLE) / 10.0 AS speed_bucket,
   count(*) AS count
 FROM silver WHERE athlete_average_speed IS NOT NULL GROUP BY speed_bucket ORDER BY speed_bucket""")
@@ -537,6 +542,7 @@ def oracle_queries() -> dict[str, str]:
         "top_events": TOP_EVENTS,
         "age_category_speed": AGE_CATEGORY_SPEED,
         "speed_histogram": SPEED_HISTOGRAM,
+        "speed_by_age_and_type": SPEED_BY_AGE_AND_TYPE,
         "common_distances": COMMON_DISTANCES,
         "speed_by_distance": SPEED_BY_DISTANCE,
         "landing_file_listing": LANDING_FILE_LISTING,

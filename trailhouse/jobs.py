@@ -177,6 +177,10 @@ def age_category_speed(spark, data_dir):
     return analytics.age_category_speed(silver(spark, data_dir))
 
 
+def speed_by_age_and_type(spark, data_dir):
+    return analytics.speed_by_age_and_type(silver(spark, data_dir))
+
+
 def speed_histogram(spark, data_dir):
     return analytics.speed_histogram(silver(spark, data_dir))
 

@@ -98,6 +98,25 @@ def age_category_speed(silver: DataFrame) -> DataFrame:
     )
 
 
+def speed_by_age_and_type(silver: DataFrame) -> DataFrame:
+    """Counts and mean speed (3 places) per age category, gender M or F and event type.
+
+    Time races and distance races have different speed levels; keeping the
+    type apart shows age trends that the mixed average hides.
+    """
+    keys = ["athlete_age_category", "athlete_gender", "event_type"]
+    return (
+        silver.filter(
+            F.col("athlete_age_category").isNotNull()
+            & F.col("athlete_gender").isin("M", "F")
+            & F.col("event_type").isNotNull()
+        )
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("race_count"), rounded_mean(_speed(), 3).alias("avg_speed"))
+        .orderBy(*keys)
+    )
+
+
 def speed_histogram(silver: DataFrame) -> DataFrame:
     """Rows per speed rounded half-up to 0.1 km/h."""
     return (
