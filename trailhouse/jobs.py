@@ -65,12 +65,17 @@ def _marts(spark: SparkSession, data_dir: str):
 # ---------------------------------------------------------------- cleaning
 
 
+def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results spread over all cores for CPU-heavy parsing (see ``spread_rows``)."""
+    return clean.spread_rows(bronze(spark, data_dir))
+
+
 def normalize_results_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.normalize_results_text(bronze(spark, data_dir))
+    return clean.normalize_results_text(spread_bronze(spark, data_dir))
 
 
 def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = clean.parse_results_measures(bronze(spark, data_dir))
+    parsed = clean.parse_results_measures(spread_bronze(spark, data_dir))
     return parsed.select(
         "athlete_performance",
         "event_distance_length",
@@ -84,15 +89,15 @@ def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.parse_event_date(bronze(spark, data_dir), CURRENT_RULES).select("event_dates", "event_date")
+    return clean.parse_event_date(spread_bronze(spark, data_dir), CURRENT_RULES).select("event_dates", "event_date")
 
 
 def parse_event_date_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.parse_event_date(bronze(spark, data_dir), FULL_DATE_RULES).select("event_dates", "event_date")
+    return clean.parse_event_date(spread_bronze(spark, data_dir), FULL_DATE_RULES).select("event_dates", "event_date")
 
 
 def results_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    normalized = clean.normalize_results_text(bronze(spark, data_dir))
+    normalized = clean.normalize_results_text(spread_bronze(spark, data_dir))
     keyed = clean.results_keys(clean.parse_event_date(normalized, CURRENT_RULES))
     return keyed.select(
         "event_name",
@@ -117,8 +122,9 @@ def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "silver-results")
     source = stream_location(spark, input_path(data_dir, "race_results"))
+    cores = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        update_silver(spark, [source], f"{run}/silver", f"{run}/_checkpoints/silver")
+        update_silver(spark, [source], f"{run}/silver", f"{run}/_checkpoints/silver", spread_partitions=cores)
     return read_table(spark, f"{run}/silver").select(*SILVER_COLUMNS)
 
 

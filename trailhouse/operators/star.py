@@ -73,24 +73,50 @@ def fct_results(silver: DataFrame) -> DataFrame:
     return silver.filter(F.col("event_date").isNotNull()).select(*FACT_COLUMNS)
 
 
-def results_mart(fact: DataFrame, events: DataFrame, athletes: DataFrame, event_type: str) -> DataFrame:
+def results_mart(
+    fact: DataFrame,
+    events: DataFrame,
+    athletes: DataFrame,
+    event_type: str,
+    broadcast_events: bool = False,
+    broadcast_athletes: bool = False,
+) -> DataFrame:
     """Fact rows of one event type with their event and athlete attributes.
 
     Filters on the fact's own type, before the joins, so results of mixed-type
-    events are never routed by the dimension's type.
+    events are never routed by the dimension's type. A dimension is
+    broadcast only when the caller has checked its size
+    (:func:`broadcast_allowed`); otherwise Spark chooses, and adaptive
+    execution splits a hot key of a sort-merge join.
     """
     typed = fact.filter(F.col("event_type") == event_type).select(
         "result_id", "event_id", "athlete_id", "athlete_performance", "athlete_average_speed"
     )
     ev = events.select("event_id", *[c for c in EVENT_ATTRIBUTES if c != "event_type"])
     ath = athletes.select("athlete_id", *ATHLETE_ATTRIBUTES)
+    ev = F.broadcast(ev) if broadcast_events else ev
+    ath = F.broadcast(ath) if broadcast_athletes else ath
     joined = typed.join(ev, "event_id", "left").join(ath, "athlete_id", "left")
     return joined.select(*MART_COLUMNS)
 
 
-def mart_distance_events(fact: DataFrame, events: DataFrame, athletes: DataFrame) -> DataFrame:
-    return results_mart(fact, events, athletes, "distance")
+def mart_distance_events(fact: DataFrame, events: DataFrame, athletes: DataFrame, **broadcast) -> DataFrame:
+    return results_mart(fact, events, athletes, "distance", **broadcast)
 
 
-def mart_time_events(fact: DataFrame, events: DataFrame, athletes: DataFrame) -> DataFrame:
-    return results_mart(fact, events, athletes, "time")
+def mart_time_events(fact: DataFrame, events: DataFrame, athletes: DataFrame, **broadcast) -> DataFrame:
+    return results_mart(fact, events, athletes, "time", **broadcast)
+
+
+# A dimension row holds a 64-character key and a few short attributes; this
+# many rows stay well under a few tens of megabytes per executor.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def broadcast_allowed(stored_dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a stored dimension is small enough to copy to every executor.
+
+    Counting a stored Parquet table reads only its footers, so the check is
+    cheap; call it on stored dimensions, not on unevaluated plans.
+    """
+    return stored_dimension.limit(max_rows + 1).count() <= max_rows

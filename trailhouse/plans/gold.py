@@ -40,6 +40,10 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str) -> dict[
     fact = read_table(spark, paths["fct_results"])
     events = read_table(spark, paths["dim_event"])
     athletes = read_table(spark, paths["dim_athlete"])
-    materialize(star.mart_distance_events(fact, events, athletes), paths["mart_distance_events"])
-    materialize(star.mart_time_events(fact, events, athletes), paths["mart_time_events"])
+    sizes = {
+        "broadcast_events": star.broadcast_allowed(events),
+        "broadcast_athletes": star.broadcast_allowed(athletes),
+    }
+    materialize(star.mart_distance_events(fact, events, athletes, **sizes), paths["mart_distance_events"])
+    materialize(star.mart_time_events(fact, events, athletes, **sizes), paths["mart_time_events"])
     return paths

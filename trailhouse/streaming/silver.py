@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailhouse.operators.clean import silver_results
 from trailhouse.rules import CURRENT_RULES, CleaningRules
@@ -44,11 +45,16 @@ def update_silver(
     checkpoint_dir: str,
     rules: CleaningRules = CURRENT_RULES,
     max_files_per_trigger: int | None = None,
+    spread_partitions: int | None = None,
 ) -> None:
     """Clean the bronze rows that arrived since the last run and append them.
 
     Deduplication state lives in the checkpoint, so a result seen in any
-    earlier run is never appended again.
+    earlier run is never appended again. ``spread_partitions`` hash-spreads
+    each micro-batch before parsing, for inputs made of few large files;
+    leave it unset when micro-batches already hold many files.
     """
     stream = bronze_stream(spark, bronze_paths, max_files_per_trigger)
+    if spread_partitions:
+        stream = stream.repartition(spread_partitions, *[F.col(f"`{c}`") for c in stream.columns])
     append_available(silver_results(stream, rules), silver_dir, checkpoint_dir)
