@@ -12,6 +12,7 @@ any of them builds a fresh copy; stale copies are never read.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -47,9 +48,27 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return "\n".join(parts)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(hpath))
+def _complete_copy(spark: SparkSession, prefix: str, marker: str) -> str | None:
+    """A finished copy ``<prefix>-<id>`` (one holding ``marker``), if any."""
+    parent, stem = prefix.rsplit("/", 1)
+    hpath, fs = _hadoop_fs(spark, parent)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    for folder in names:
+        if folder.startswith(stem + "-"):
+            candidate = f"{parent}/{folder}"
+            mpath, _ = _hadoop_fs(spark, f"{candidate}/{marker}")
+            if fs.exists(mpath):
+                return candidate
+    return None
+
+
+def _layer_prefix(spark: SparkSession, name: str, inputs: list[str], settings: str) -> str:
+    key = hashlib.sha256(
+        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
+    ).hexdigest()[:20]
+    return f"{shared_work_dir(spark)}/layers/{name}-{key}"
 
 
 def stored_layer(
@@ -59,12 +78,16 @@ def stored_layer(
     settings: str,
     build: Callable[[], DataFrame],
 ) -> DataFrame:
-    """The stored table ``name`` for these inputs, built by ``build`` if missing."""
-    key = hashlib.sha256(
-        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
-    ).hexdigest()[:20]
-    path = f"{shared_work_dir(spark)}/layers/{name}-{key}"
-    if not _complete(spark, path):
+    """The stored table ``name`` for these inputs, built by ``build`` if missing.
+
+    Each build writes a folder of its own and a finished copy is recognised by
+    Spark's ``_SUCCESS`` file, so concurrent builders never write into the same
+    folder and a half-written copy is never read.
+    """
+    prefix = _layer_prefix(spark, name, inputs, settings)
+    path = _complete_copy(spark, prefix, "_SUCCESS")
+    if path is None:
+        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
         materialize(build(), path)
     return read_table(spark, path)
 
@@ -78,17 +101,15 @@ def stored_layers(
 ) -> dict[str, DataFrame]:
     """Several stored tables written together by ``build(folder)``.
 
-    ``build`` returns table name to path; a ``_COMPLETE`` table lists them.
+    ``build`` returns table name to path; a small ``_tables`` table, written
+    last, lists them and marks the copy finished.
     """
-    key = hashlib.sha256(
-        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
-    ).hexdigest()[:20]
-    folder = f"{shared_work_dir(spark)}/layers/{name}-{key}"
-    marker = f"{folder}/_tables"
-    if not _complete(spark, marker):
+    prefix = _layer_prefix(spark, name, inputs, settings)
+    folder = _complete_copy(spark, prefix, "_tables/_SUCCESS")
+    if folder is None:
+        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
         paths = build(folder)
-        spark.createDataFrame([(n, p) for n, p in paths.items()], "table string, path string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(marker)
-    listed = {r["table"]: r["path"] for r in read_table(spark, marker).collect()}
+        listing = spark.createDataFrame(list(paths.items()), "table string, path string")
+        listing.coalesce(1).write.parquet(f"{folder}/_tables")
+    listed = {r["table"]: r["path"] for r in read_table(spark, f"{folder}/_tables").collect()}
     return {n: read_table(spark, p) for n, p in listed.items()}
