@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions import dates, keys, measures, patterns, text
-from trailhouse.rules import CURRENT_RULES, CleaningRules
+from trailhouse.rules import CURRENT_RULES, LEGACY_RULES, CleaningRules
 from trailhouse.schemas import RESULT_KEY, SILVER_COLUMNS
 
 # Silver rules in the order they apply; a dropped row is charged to the first.
@@ -240,5 +240,120 @@ def drop_reasons(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> Dat
 
 def strict_complete_results(bronze: DataFrame, optional: tuple[str, ...] = ("athlete_club",)) -> DataFrame:
     """Archived completeness rule: every column but the optional ones non-NULL."""
-    df = snake_case_columns(bronze)
+    return drop_nulls_except(snake_case_columns(bronze), optional)
+
+
+# ---------------------------------------------------------------------------
+# The individual steps as DataFrame operators, for callers composing their own
+# rule sets. ``silver_results`` applies the same expressions in one pass.
+
+
+def normalize_country(df: DataFrame) -> DataFrame:
+    """Upper-case ``athlete_country`` (surrounding spaces are kept)."""
+    return df.withColumn("athlete_country", text.upper_country(F.col("athlete_country")))
+
+
+def clean_event_name(df: DataFrame, trim: bool = True) -> DataFrame:
+    """Remove every ``"`` from ``event_name``, then trim spaces."""
+    return df.withColumn("event_name", text.clean_event_name(F.col("event_name"), trim))
+
+
+def bound_birth_year(df: DataFrame, lo: int = 1900, hi: int = 2010) -> DataFrame:
+    """Truncate ``athlete_year_of_birth`` to an int; NULL outside [lo, hi]."""
+    return df.withColumn("athlete_year_of_birth", text.bounded_birth_year(F.col("athlete_year_of_birth"), lo, hi))
+
+
+def normalize_age_category(df: DataFrame) -> DataFrame:
+    """A leading ``W`` in ``athlete_age_category`` becomes ``F``."""
+    return df.withColumn("athlete_age_category", text.normalize_age_category(F.col("athlete_age_category")))
+
+
+def extract_event_country(df: DataFrame) -> DataFrame:
+    """Add ``event_country`` from the final brackets of ``event_name``."""
+    return df.withColumn("event_country", text.event_country(F.col("event_name")))
+
+
+def parse_performance_seconds(df: DataFrame) -> DataFrame:
+    return df.withColumn("performance_seconds", measures.performance_seconds(F.col("athlete_performance")))
+
+
+def parse_performance_km(df: DataFrame) -> DataFrame:
+    return df.withColumn("performance_km", measures.performance_km(F.col("athlete_performance")))
+
+
+def parse_event_hours(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_hours", measures.event_hours(F.col("event_distance_length")))
+
+
+def parse_event_distance_km(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_distance_km", measures.event_distance_km(F.col("event_distance_length")))
+
+
+def classify_event_type(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_type", measures.event_type(F.col("event_distance_length")))
+
+
+def recompute_speed(df: DataFrame) -> DataFrame:
+    """Overwrite ``athlete_average_speed`` from the parsed columns."""
+    return df.withColumn(
+        "athlete_average_speed",
+        measures.average_speed(
+            F.col("performance_km"), F.col("event_hours"), F.col("performance_seconds"), F.col("event_distance_km")
+        ),
+    )
+
+
+HELPER_COLUMNS = ["performance_seconds", "performance_km", "event_hours"]
+
+
+def drop_helper_columns(df: DataFrame) -> DataFrame:
+    """Remove the parsing helper columns that silver does not keep."""
+    return df.drop(*HELPER_COLUMNS)
+
+
+def _rule(df: DataFrame, name: str, rules: CleaningRules) -> DataFrame:
+    return df.filter(dict(rule_keep_conditions(rules))[name])
+
+
+def drop_multi_day_performances(df: DataFrame) -> DataFrame:
+    """Drop performances of several days (``3d 02:03:00 h``) and NULL ones."""
+    return _rule(df, "multi_day_performance", CURRENT_RULES)
+
+
+def drop_day_events(df: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
+    """Drop races measured in days (``6d``) and NULL lengths."""
+    return _rule(df, "day_event", rules)
+
+
+def filter_plausible_speed(df: DataFrame, lo: float = 0.5, hi: float = 20.0) -> DataFrame:
+    """Keep speeds within [lo, hi]; a NULL speed is dropped."""
+    return df.filter(F.col("athlete_average_speed").between(lo, hi))
+
+
+def drop_missing_performance(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("athlete_performance").isNotNull())
+
+
+def drop_unknown_country(df: DataFrame, code: str = "XXX") -> DataFrame:
+    """Drop the unknown-country sentinel, and NULL countries with it."""
+    return df.filter(F.col("athlete_country") != F.lit(code))
+
+
+def drop_gender_mismatch(df: DataFrame) -> DataFrame:
+    """Drop category ``F…`` with gender ``M`` and ``M…`` with ``F``; unknowns stay."""
+    return _rule(df, "gender_mismatch", CURRENT_RULES)
+
+
+def drop_missing_required(df: DataFrame) -> DataFrame:
+    """Require performance, start date, event type and speed."""
+    return _rule(df, "missing_required", CURRENT_RULES)
+
+
+def drop_nulls_except(df: DataFrame, optional: tuple[str, ...] = ("athlete_club",)) -> DataFrame:
+    """Keep rows with every column filled except the optional ones."""
     return df.dropna(how="any", subset=[c for c in df.columns if c not in optional])
+
+
+def silver_results_legacy(bronze: DataFrame) -> DataFrame:
+    """The archived, looser rule set (see ``LEGACY_RULES``)."""
+    return silver_results(bronze, LEGACY_RULES)
