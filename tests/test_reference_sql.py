@@ -56,6 +56,8 @@ ORDERED = [
     "mixed_type_event_rows",
     "silver_drop_reasons",
     "table_shape",
+    "event_participation_trend",
+    "speed_by_age_and_type",
 ]
 
 

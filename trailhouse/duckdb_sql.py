@@ -320,6 +320,14 @@ SPEED_BY_AGE_AND_TYPE = _with_silver(f"""SELECT athlete_age_category, athlete_ge
 FROM silver WHERE athlete_age_category IS NOT NULL AND athlete_gender IN ('M', 'F') AND event_type IS NOT NULL
 GROUP BY athlete_age_category, athlete_gender, event_type ORDER BY athlete_age_category, athlete_gender, event_type""")
 
+EVENT_PARTICIPATION_TREND = _with_silver("""SELECT event_name, year_of_event, total_results,
+  lag(year_of_event) OVER w AS previous_year, lag(total_results) OVER w AS previous_results,
+  total_results - lag(total_results) OVER w AS change
+FROM (SELECT event_name, year_of_event, count(*) AS total_results FROM silver
+      WHERE event_name IS NOT NULL AND year_of_event IS NOT NULL GROUP BY event_name, year_of_event) AS per_year
+WINDOW w AS (PARTITION BY event_name ORDER BY year_of_event)
+ORDER BY event_name, year_of_event""")
+
 SPEED_HISTOGRAM = _with_silver("""SELECT CAST((CAST(round(athlete_average_speed * 1000) AS BIGINT) + 50) // 100 AS DOUBLE) / 10.0 AS speed_bucket,
   count(*) AS count
 FROM silver WHERE athlete_average_speed IS NOT NULL GROUP BY speed_bucket ORDER BY speed_bucket""")
@@ -543,6 +551,7 @@ def oracle_queries() -> dict[str, str]:
         "age_category_speed": AGE_CATEGORY_SPEED,
         "speed_histogram": SPEED_HISTOGRAM,
         "speed_by_age_and_type": SPEED_BY_AGE_AND_TYPE,
+        "event_participation_trend": EVENT_PARTICIPATION_TREND,
         "common_distances": COMMON_DISTANCES,
         "speed_by_distance": SPEED_BY_DISTANCE,
         "landing_file_listing": LANDING_FILE_LISTING,

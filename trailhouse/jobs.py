@@ -187,6 +187,10 @@ def speed_by_age_and_type(spark, data_dir):
     return analytics.speed_by_age_and_type(silver(spark, data_dir))
 
 
+def event_participation_trend(spark, data_dir):
+    return analytics.event_participation_trend(silver(spark, data_dir))
+
+
 def speed_histogram(spark, data_dir):
     return analytics.speed_histogram(silver(spark, data_dir))
 

@@ -117,6 +117,30 @@ def speed_by_age_and_type(silver: DataFrame) -> DataFrame:
     )
 
 
+def event_participation_trend(silver: DataFrame) -> DataFrame:
+    """Results per event name and source year, with the change since the previous edition.
+
+    The window runs over the already aggregated (event, year) rows, so each
+    window partition holds one row per edition of one event, however many
+    results that event has.
+    """
+    per_year = (
+        silver.filter(F.col("event_name").isNotNull() & F.col("year_of_event").isNotNull())
+        .groupBy("event_name", "year_of_event")
+        .agg(F.count(F.lit(1)).alias("total_results"))
+    )
+    previous = Window.partitionBy("event_name").orderBy("year_of_event")
+    prior = F.lag("total_results").over(previous)
+    return per_year.select(
+        "event_name",
+        "year_of_event",
+        "total_results",
+        F.lag("year_of_event").over(previous).alias("previous_year"),
+        prior.alias("previous_results"),
+        (F.col("total_results") - prior).alias("change"),
+    ).orderBy("event_name", "year_of_event")
+
+
 def speed_histogram(silver: DataFrame) -> DataFrame:
     """Rows per speed rounded half-up to 0.1 km/h."""
     return (
