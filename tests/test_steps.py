@@ -75,3 +75,15 @@ def test_landing_listing_and_spark_inference(spark, tmp_path):
     ]
     rows = read_csv(spark, str(folder), BRONZE_CSV_SCHEMA).collect()
     assert [r.year_of_event for r in rows] == [2019, 2020]
+
+
+def test_replace_table_keeps_old_snapshots_and_reads_newest(spark, tmp_path):
+    from trailhouse.sources.tables import current_snapshot, read_current, replace_table
+
+    table = str(tmp_path / "dim")
+    first = replace_table(spark.createDataFrame([(1,)], "x int"), table)
+    second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), table)
+    assert first != second
+    assert current_snapshot(spark, table) == second
+    assert sorted(r.x for r in read_current(spark, table).collect()) == [2, 3]
+    assert os.path.isdir(first)

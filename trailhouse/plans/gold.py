@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import star
-from trailhouse.sources.tables import materialize, read_table, table_path
+from trailhouse.sources.tables import read_table, replace_table, table_path
 
 GOLD_TABLES = ["dim_event", "dim_athlete", "fct_results", "mart_distance_events", "mart_time_events"]
 
@@ -25,18 +25,22 @@ def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str) -> dict[str, str]:
-    """Overwrite the dimensions and the fact from silver, then both marts.
-
-    The marts are built from the stored dimensions and fact, so silver is
-    scanned once for the three base tables and the marts' joins see file
-    statistics (a dimension under the broadcast threshold is broadcast). Each
-    stored table also cuts the lineage, so a lost executor recomputes from
-    the last written table, not from bronze. Returns table name to path.
+    """Replace the dimensions and the fact from silver, then both marts.
+
+    Each table gets a new snapshot under ``<gold_dir>/<table>``, which
+    replaces the previous content for readers (``read_current``). The marts
+    are built from the stored dimensions and fact, so silver is scanned once
+    for the three base tables and each dimension's size is checked before it
+    is broadcast. Each stored table also cuts the lineage, so a lost executor
+    recomputes from the last written table, not from bronze. Returns table
+    name to the path of its new snapshot.
     """
-    paths = {name: table_path(gold_dir, name) for name in GOLD_TABLES}
-    materialize(star.dim_event(silver), paths["dim_event"])
-    materialize(star.dim_athlete(silver), paths["dim_athlete"])
-    materialize(star.fct_results(silver), paths["fct_results"])
+    dirs = {name: table_path(gold_dir, name) for name in GOLD_TABLES}
+    paths = {
+        "dim_event": replace_table(star.dim_event(silver), dirs["dim_event"]),
+        "dim_athlete": replace_table(star.dim_athlete(silver), dirs["dim_athlete"]),
+        "fct_results": replace_table(star.fct_results(silver), dirs["fct_results"]),
+    }
     fact = read_table(spark, paths["fct_results"])
     events = read_table(spark, paths["dim_event"])
     athletes = read_table(spark, paths["dim_athlete"])
@@ -44,6 +48,10 @@ def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str) -> dict[
         "broadcast_events": star.broadcast_allowed(events),
         "broadcast_athletes": star.broadcast_allowed(athletes),
     }
-    materialize(star.mart_distance_events(fact, events, athletes, **sizes), paths["mart_distance_events"])
-    materialize(star.mart_time_events(fact, events, athletes, **sizes), paths["mart_time_events"])
+    paths["mart_distance_events"] = replace_table(
+        star.mart_distance_events(fact, events, athletes, **sizes), dirs["mart_distance_events"]
+    )
+    paths["mart_time_events"] = replace_table(
+        star.mart_time_events(fact, events, athletes, **sizes), dirs["mart_time_events"]
+    )
     return paths
