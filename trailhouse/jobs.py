@@ -11,6 +11,7 @@ session's shared checkpoint folder; jobs whose point is to store tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, profile, star, validate
 from trailhouse.plans.gold import GOLD_TABLES, gold_refresh, table_counts
@@ -30,6 +31,26 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "race_results")
 
 
+RAW_SPEED, RAW_PERSON = "raw_average_speed", "raw_athlete_id"
+
+
+def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row normalised, parsed, keyed and labelled with the rule that drops it.
+
+    Stored once per input state: silver, the drop accounting and the parsing
+    reports all read it instead of parsing the raw text again. The raw speed
+    text and the archive's person number are kept beside their replacements.
+    """
+
+    def build() -> DataFrame:
+        raw = spread_bronze(spark, data_dir).withColumns(
+            {RAW_SPEED: F.col("athlete_average_speed"), RAW_PERSON: F.col("athlete_id")}
+        )
+        return clean.label_drop_rule(clean.prepare_results(raw, CURRENT_RULES), CURRENT_RULES)
+
+    return stored_layer(spark, "prepared", [input_path(data_dir, "race_results")], repr(CURRENT_RULES), build)
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch silver (cleaned, keyed, deduplicated results), stored once per input state."""
     return stored_layer(
@@ -37,7 +58,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver",
         [input_path(data_dir, "race_results")],
         repr(CURRENT_RULES),
-        lambda: clean.silver_results(bronze(spark, data_dir), CURRENT_RULES),
+        lambda: clean.silver_of_labelled(prepared(spark, data_dir), CURRENT_RULES),
     )
 
 
@@ -71,12 +92,14 @@ def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_results_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.normalize_results_text(spread_bronze(spark, data_dir))
+    columns = bronze(spark, data_dir).columns
+    rows = prepared(spark, data_dir)
+    originals = {"athlete_average_speed": F.col(RAW_SPEED), "athlete_id": F.col(RAW_PERSON)}
+    return rows.select(*[originals.get(c, F.col(c)).alias(c) for c in columns], "event_country")
 
 
 def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = clean.parse_results_measures(spread_bronze(spark, data_dir))
-    return parsed.select(
+    return prepared(spark, data_dir).select(
         "athlete_performance",
         "event_distance_length",
         "performance_seconds",
@@ -89,7 +112,7 @@ def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.parse_event_date(spread_bronze(spark, data_dir), CURRENT_RULES).select("event_dates", "event_date")
+    return prepared(spark, data_dir).select("event_dates", "event_date")
 
 
 def parse_event_date_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +120,7 @@ def parse_event_date_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    normalized = clean.normalize_results_text(spread_bronze(spark, data_dir))
-    keyed = clean.results_keys(clean.parse_event_date(normalized, CURRENT_RULES))
-    return keyed.select(
+    return prepared(spark, data_dir).select(
         "event_name",
         "event_date",
         "athlete_country",
@@ -137,7 +158,7 @@ def silver_results_full_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.drop_reasons(bronze(spark, data_dir), CURRENT_RULES)
+    return clean.drop_reasons_of_labelled(prepared(spark, data_dir), CURRENT_RULES)
 
 
 def strict_complete_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,33 +211,50 @@ def silver_results(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> D
     return deduplicate_results(kept) if rules.deduplicate else kept
 
 
-def drop_reasons(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
-    """Rows dropped by each silver rule, each charged to the first rule that drops it.
+RULE_COLUMN = "dropped_by"
 
-    One pass labels every row; a single aggregate counts the labels and the
-    distinct deduplication keys among the surviving rows. All eight rules are
-    reported, with zero where nothing was dropped.
-    """
-    prepared = prepare_results(spread_rows(bronze), rules)
+
+def label_drop_rule(prepared: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
+    """Add ``dropped_by``: the first row rule that drops the row, NULL when kept."""
     label = None
     for name, cond in rule_keep_conditions(rules):
         dropped = ~F.coalesce(cond, F.lit(False))
-        label = (
-            F.when(dropped, F.lit(name)) if label is None else label.when(dropped, F.lit(name))
-        )
-    labelled = prepared.select(label.alias("_rule"), "result_id")
-    survives = F.col("_rule").isNull()
-    counts = [F.count_if(F.col("_rule") == name).alias(name) for name in RULE_NAMES[:-1]]
+        label = F.when(dropped, F.lit(name)) if label is None else label.when(dropped, F.lit(name))
+    return prepared.withColumn(RULE_COLUMN, label)
+
+
+def drop_reasons_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
+    """Rows charged to each rule, from rows labelled by :func:`label_drop_rule`.
+
+    A single aggregate counts the labels and the distinct results among the
+    surviving rows; the surplus copies are the duplicates. All eight rules
+    are reported, with zero where nothing was dropped.
+    """
+    rule = F.col(RULE_COLUMN)
+    survives = rule.isNull()
+    counts = [F.count_if(rule == name).alias(name) for name in RULE_NAMES[:-1]]
     passing = F.count_if(survives)
     distinct_kept = F.count_distinct(F.when(survives, F.col("result_id")))
     duplicates = passing - distinct_kept if rules.deduplicate else F.lit(0).cast("long")
-    totals = labelled.agg(*counts, duplicates.alias("duplicate"))
+    totals = labelled.select(RULE_COLUMN, "result_id").agg(*counts, duplicates.alias("duplicate"))
     stacked = ", ".join(f"'{n}', `{n}`" for n in RULE_NAMES)
     return totals.select(
         F.expr(f"stack({len(RULE_NAMES)}, {stacked}) as (rule, rows_dropped)")
     ).select(F.col("rule"), F.col("rows_dropped").cast("long"))
 
 
+def silver_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
+    """Silver from rows labelled by :func:`label_drop_rule`: kept rows, deduplicated."""
+    kept = labelled.filter(F.col(RULE_COLUMN).isNull()).select(*SILVER_COLUMNS)
+    return deduplicate_results(kept) if rules.deduplicate else kept
+
+
+def drop_reasons(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
+    """Rows dropped by each silver rule, each charged to the first rule that drops it."""
+    labelled = label_drop_rule(prepare_results(spread_rows(bronze), rules), rules)
+    return drop_reasons_of_labelled(labelled, rules)
+
+
 def strict_complete_results(bronze: DataFrame, optional: tuple[str, ...] = ("athlete_club",)) -> DataFrame:
     """Archived completeness rule: every column but the optional ones non-NULL."""
     return drop_nulls_except(snake_case_columns(bronze), optional)
