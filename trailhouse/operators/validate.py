@@ -158,7 +158,7 @@ def key_cardinalities(silver: DataFrame) -> DataFrame:
 
 def duplicate_groups(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Key groups holding more than one row, and total rows."""
-    keys = keys or ["athlete_id", "event_id", "athlete_performance"]
+    keys = keys or DEDUP_KEYS
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
         F.count_if(F.col("_n") > 1).alias("duplicate_groups"),

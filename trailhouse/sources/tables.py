@@ -10,7 +10,6 @@ left for the operator to expire.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -124,10 +123,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def stream_location(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
