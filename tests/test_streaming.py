@@ -95,3 +95,18 @@ def test_medallion_refresh_is_idempotent(spark, tmp_path):
     assert first["dim_event"] == 1 and first["dim_athlete"] == 1
     stored = read_table(spark, f"{warehouse}/silver/results")
     assert stored.filter(F.col("athlete_country") == "SWE").count() == 2
+
+
+def test_medallion_refresh_with_nothing_landed(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
+    landing.mkdir()
+    counts = {r.table_name: r.row_count for r in medallion_refresh(spark, str(landing), warehouse).collect()}
+    assert counts == {
+        "bronze": 0,
+        "silver": 0,
+        "dim_event": 0,
+        "dim_athlete": 0,
+        "fct_results": 0,
+        "mart_distance_events": 0,
+        "mart_time_events": 0,
+    }

@@ -13,10 +13,11 @@ from trailhouse.sources.tables import read_table, replace_table, table_path
 GOLD_TABLES = ["dim_event", "dim_athlete", "fct_results", "mart_distance_events", "mart_time_events"]
 
 
-def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+def table_counts(spark: SparkSession, tables: dict[str, str], schemas: dict | None = None) -> DataFrame:
     """``table_name, row_count`` for stored tables, counted from their files."""
+    schemas = schemas or {}
     parts = [
-        read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        read_table(spark, path, schemas.get(name)).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, path in tables.items()

@@ -32,9 +32,13 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of a stored table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Batch scan of a stored table; Catalyst prunes columns and pushes filters.
+
+    Give the ``schema`` for tables a stream may have left without any file yet.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def materialize(df: DataFrame, path: str) -> None:
