@@ -1,11 +1,10 @@
 """Star schema: event and athlete-profile dimensions, results fact, serving marts.
 
 Dimensions are grouped aggregates (partial aggregation absorbs hot keys);
-marts are left joins of the fact to both dimensions. The joins carry no
-broadcast hint: stored dimensions have file statistics, so Spark broadcasts a
-dimension only while it is under ``spark.sql.autoBroadcastJoinThreshold``, and
-adaptive execution re-checks the real size at run time. A larger dimension
-takes a sort-merge join, where adaptive skew handling splits a hot event key.
+marts are left joins of the fact to both dimensions. A dimension is
+broadcast only when its stored row count is under a fixed bound
+(:func:`broadcast_allowed`); otherwise the join is left to Spark, which picks
+a sort-merge join where adaptive skew handling splits a hot event key.
 """
 
 from __future__ import annotations
