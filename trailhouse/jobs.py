@@ -154,7 +154,10 @@ def silver_results_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_results_full_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.silver_results(bronze(spark, data_dir), FULL_DATE_RULES)
+    """Silver under the full date-range rule, re-dating the stored prepared rows."""
+    redated = clean.redate(prepared(spark, data_dir), FULL_DATE_RULES)
+    kept = clean.apply_silver_rules(redated, FULL_DATE_RULES).select(*SILVER_COLUMNS)
+    return clean.deduplicate_results(kept)
 
 
 def silver_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

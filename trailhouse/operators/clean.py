@@ -243,6 +243,17 @@ def drop_reasons_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT
     ).select(F.col("rule"), F.col("rows_dropped").cast("long"))
 
 
+def redate(prepared: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Prepared rows re-dated under another date rule, with the keys that depend on the date.
+
+    Text normalisation and measures do not depend on the date, so rows
+    prepared under the current rules are reused; only the start date, the
+    event key and the result key are computed again.
+    """
+    dated = parse_event_date(prepared.drop("event_date", "event_id", "result_id"), rules)
+    return computed_once(results_keys(dated.drop("athlete_id")).select(*prepared.columns))
+
+
 def silver_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Silver from rows labelled by :func:`label_drop_rule`: kept rows, deduplicated."""
     kept = labelled.filter(F.col(RULE_COLUMN).isNull()).select(*SILVER_COLUMNS)
