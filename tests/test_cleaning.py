@@ -212,3 +212,24 @@ def test_malformed_text_never_raises(spark):
     ]
     clean.silver_results(bronze_rows(spark, *changes)).collect()
     clean.drop_reasons(bronze_rows(spark, *changes)).collect()
+
+
+def test_redating_prepared_rows_equals_full_date_silver(spark):
+    bronze = bronze_rows(
+        spark,
+        {"event_dates": "20.05.-10.06.2018"},
+        {"event_dates": "31.12.2022-03.01.2023"},
+        {"event_dates": "09.-10.03.2019"},
+        {"event_dates": "9.3.2019"},
+        {},
+        {"athlete_club": "Club B"},
+    )
+    prepared = clean.label_drop_rule(clean.prepare_results(bronze))
+    redated = clean.redate(prepared, FULL_DATE_RULES)
+    via_prepared = clean.deduplicate_results(
+        clean.apply_silver_rules(redated, FULL_DATE_RULES).select(*clean.SILVER_COLUMNS)
+    )
+    direct = clean.silver_results(bronze, FULL_DATE_RULES)
+    assert sorted(map(tuple, via_prepared.collect())) == sorted(map(tuple, direct.collect()))
+    # The same-month range, the base row and its copy are one result.
+    assert via_prepared.count() == 3
