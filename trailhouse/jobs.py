@@ -32,6 +32,12 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RAW_SPEED, RAW_PERSON = "raw_average_speed", "raw_athlete_id"
+# Raw text of the columns whose normalisation differs between rule sets.
+RAW_TEXT = {
+    "athlete_country": "raw_athlete_country",
+    "event_name": "raw_event_name",
+    "athlete_age_category": "raw_athlete_age_category",
+}
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +45,17 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stored once per input state: silver, the drop accounting and the parsing
     reports all read it instead of parsing the raw text again. The raw speed
-    text and the archive's person number are kept beside their replacements.
+    text, the archive's person number and the raw text of the columns other
+    rule sets normalise differently are kept beside their replacements.
     """
 
     def build() -> DataFrame:
         raw = spread_bronze(spark, data_dir).withColumns(
-            {RAW_SPEED: F.col("athlete_average_speed"), RAW_PERSON: F.col("athlete_id")}
+            {
+                RAW_SPEED: F.col("athlete_average_speed"),
+                RAW_PERSON: F.col("athlete_id"),
+                **{raw_name: F.col(c) for c, raw_name in RAW_TEXT.items()},
+            }
         )
         return clean.label_drop_rule(clean.prepare_results(raw, CURRENT_RULES), CURRENT_RULES)
 
@@ -150,7 +161,9 @@ def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_results_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.silver_results(bronze(spark, data_dir), LEGACY_RULES)
+    """Silver under the archived rules, re-normalising the stored prepared rows."""
+    rows = clean.renormalize(prepared(spark, data_dir), LEGACY_RULES, RAW_TEXT)
+    return clean.apply_silver_rules(rows, LEGACY_RULES).select(*SILVER_COLUMNS)
 
 
 def silver_results_full_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,6 +254,18 @@ def redate(prepared: DataFrame, rules: CleaningRules) -> DataFrame:
     return computed_once(results_keys(dated.drop("athlete_id")).select(*prepared.columns))
 
 
+def renormalize(prepared: DataFrame, rules: CleaningRules, originals: dict[str, str]) -> DataFrame:
+    """Prepared rows with their text normalised again under other rules, re-keyed.
+
+    ``originals`` maps a normalised column to the column holding its raw
+    text. Measures and the start date do not depend on text normalisation,
+    so they are reused.
+    """
+    restored = prepared.withColumns({c: F.col(raw) for c, raw in originals.items()}).drop("event_country")
+    normalized = normalize_results_text(restored, rules)
+    return computed_once(results_keys(normalized.drop("event_id", "athlete_id", "result_id")))
+
+
 def silver_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Silver from rows labelled by :func:`label_drop_rule`: kept rows, deduplicated."""
     kept = labelled.filter(F.col(RULE_COLUMN).isNull()).select(*SILVER_COLUMNS)
