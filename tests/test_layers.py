@@ -1,0 +1,33 @@
+"""Stored layers are built once per input state and rebuilt when the input changes."""
+
+from __future__ import annotations
+
+import os
+
+from trailhouse.plans.layers import stored_layer
+
+
+def test_layer_is_built_once_and_rebuilt_on_change(spark, tmp_path):
+    source = tmp_path / "input.parquet"
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(str(source))
+    builds = []
+
+    def build():
+        builds.append(1)
+        return spark.read.parquet(str(source)).selectExpr("x * 10 AS y")
+
+    first = stored_layer(spark, "probe", [str(source)], "v1", build)
+    again = stored_layer(spark, "probe", [str(source)], "v1", build)
+    assert sorted(r.y for r in first.collect()) == [10, 20]
+    assert sorted(r.y for r in again.collect()) == [10, 20]
+    assert len(builds) == 1
+
+    spark.createDataFrame([(3,)], "x int").write.mode("append").parquet(str(source))
+    os.utime(source, None)
+    changed = stored_layer(spark, "probe", [str(source)], "v1", build)
+    assert sorted(r.y for r in changed.collect()) == [10, 20, 30]
+    assert len(builds) == 2
+
+    other_settings = stored_layer(spark, "probe", [str(source)], "v2", build)
+    assert other_settings.count() == 3
+    assert len(builds) == 3
