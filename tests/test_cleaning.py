@@ -212,48 +212,3 @@ def test_malformed_text_never_raises(spark):
     ]
     clean.silver_results(bronze_rows(spark, *changes)).collect()
     clean.drop_reasons(bronze_rows(spark, *changes)).collect()
-
-
-def _row_key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def test_redating_prepared_rows_equals_full_date_silver(spark):
-    bronze = bronze_rows(
-        spark,
-        {"event_dates": "20.05.-10.06.2018"},
-        {"event_dates": "31.12.2022-03.01.2023"},
-        {"event_dates": "09.-10.03.2019"},
-        {"event_dates": "9.3.2019"},
-        {},
-        {"athlete_club": "Club B"},
-    )
-    prepared = clean.label_drop_rule(clean.prepare_results(bronze))
-    redated = clean.redate(prepared, FULL_DATE_RULES)
-    via_prepared = clean.deduplicate_results(
-        clean.apply_silver_rules(redated, FULL_DATE_RULES).select(*clean.SILVER_COLUMNS)
-    )
-    direct = clean.silver_results(bronze, FULL_DATE_RULES)
-    assert sorted(map(tuple, via_prepared.collect())) == sorted(map(tuple, direct.collect()))
-    # The same-month range, the base row and its copy are one result.
-    assert via_prepared.count() == 3
-
-
-def test_renormalised_prepared_rows_equal_legacy_silver(spark):
-    bronze = bronze_rows(
-        spark,
-        {},
-        {"athlete_country": "swe"},
-        {"event_name": '  "Fjord Trail" (NOR)  '},
-        {"athlete_gender": "F", "athlete_age_category": "W35"},
-        {"athlete_country": None},
-        {"athlete_performance": "2:29:00 h"},
-    )
-    raw = {"athlete_country": "raw_country", "event_name": "raw_name", "athlete_age_category": "raw_category"}
-    with_raw = bronze.withColumns({r: bronze[c] for c, r in raw.items()})
-    prepared = clean.label_drop_rule(clean.prepare_results(with_raw))
-    rows = clean.renormalize(prepared, LEGACY_RULES, raw)
-    via_prepared = clean.apply_silver_rules(rows, LEGACY_RULES).select(*clean.SILVER_COLUMNS)
-    direct = clean.silver_results(bronze, LEGACY_RULES)
-    assert sorted(via_prepared.collect(), key=_row_key) == sorted(direct.collect(), key=_row_key)
-    assert direct.count() == 6

@@ -1,33 +1,48 @@
-"""Stored layers are built once per input state and rebuilt when the input changes."""
+"""Stored silver follows its input files: additions are merged, changes bring a full build."""
 
 from __future__ import annotations
 
-import os
-
-from trailhouse.plans.layers import stored_layer
-
-
-def test_layer_is_built_once_and_rebuilt_on_change(spark, tmp_path):
-    source = tmp_path / "input.parquet"
-    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(str(source))
-    builds = []
-
-    def build():
-        builds.append(1)
-        return spark.read.parquet(str(source)).selectExpr("x * 10 AS y")
-
-    first = stored_layer(spark, "probe", [str(source)], "v1", build)
-    again = stored_layer(spark, "probe", [str(source)], "v1", build)
-    assert sorted(r.y for r in first.collect()) == [10, 20]
-    assert sorted(r.y for r in again.collect()) == [10, 20]
-    assert len(builds) == 1
-
-    spark.createDataFrame([(3,)], "x int").write.mode("append").parquet(str(source))
-    os.utime(source, None)
-    changed = stored_layer(spark, "probe", [str(source)], "v1", build)
-    assert sorted(r.y for r in changed.collect()) == [10, 20, 30]
-    assert len(builds) == 2
-
-    other_settings = stored_layer(spark, "probe", [str(source)], "v2", build)
-    assert other_settings.count() == 3
-    assert len(builds) == 3
+from rows import bronze_rows
+
+from trailhouse.operators import clean
+from trailhouse.plans import layers
+from trailhouse.plans.gold import GOLD_TABLES, current_gold
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_only_added_files_are_cleaned(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "results")
+    bronze_rows(spark, {}, {"athlete_club": "Club B"}).coalesce(1).write.parquet(source)
+    cleaned = []
+    monkeypatch.setattr(layers, "silver_results", lambda df, rules: cleaned.append(len(df.inputFiles())) or clean.silver_results(df, rules))
+    first, version = layers.current_silver(spark, source)
+    assert layers.current_silver(spark, source)[1] == version
+    bronze_rows(spark, {"athlete_club": "A"}, {"athlete_gender": "X"}).coalesce(1).write.mode("append").parquet(source)
+    merged, _ = layers.current_silver(spark, source)
+    assert cleaned == [1, 1]
+    assert rows_of(merged) == rows_of(clean.silver_results(spark.read.parquet(source)))
+    assert merged.count() == 2
+
+
+def test_replaced_nested_file_brings_new_rows(spark, tmp_path):
+    source = tmp_path / "results"
+    bronze_rows(spark, {}).coalesce(1).write.parquet(str(source / "part=1"))
+    assert layers.current_silver(spark, str(source))[0].first().athlete_gender == "M"
+    [old] = (source / "part=1").glob("*.parquet")
+    bronze_rows(spark, {"athlete_gender": "X"}).coalesce(1).write.parquet(str(tmp_path / "new"))
+    [new] = (tmp_path / "new").glob("*.parquet")
+    old.write_bytes(new.read_bytes())
+    (old.parent / f".{old.name}.crc").write_bytes((new.parent / f".{new.name}.crc").read_bytes())
+    assert layers.current_silver(spark, str(source))[0].first().athlete_gender == "X"
+
+
+def test_gold_tables_hold_one_copy_per_refresh(spark, tmp_path):
+    source = str(tmp_path / "results")
+    bronze_rows(spark, {}, {"athlete_gender": "X"}).write.parquet(source)
+    for _ in range(2):
+        gold = current_gold(spark, *layers.current_silver(spark, source))
+        assert set(gold) == set(GOLD_TABLES)
+        assert gold["fct_results"].count() == 2

@@ -6,9 +6,9 @@ import os
 
 from rows import bronze_rows
 
-from trailhouse.operators import clean
+from trailhouse.operators import clean, profile, validate
 from trailhouse.schemas import BRONZE_CSV_SCHEMA
-from trailhouse.sources.csv import infer_csv_schema, landing_file_listing, read_csv
+from trailhouse.sources.csv import infer_csv_schema, infer_lines_schema, landing_file_listing, read_csv
 
 
 def test_snake_case_columns(spark):
@@ -77,13 +77,24 @@ def test_landing_listing_and_spark_inference(spark, tmp_path):
     assert [r.year_of_event for r in rows] == [2019, 2020]
 
 
-def test_replace_table_keeps_old_snapshots_and_reads_newest(spark, tmp_path):
-    from trailhouse.sources.tables import current_snapshot, read_current, replace_table
+def test_csv_schema_keeps_every_column_and_blank_names(spark):
+    header = ",".join(["A", "", '"b,c"'] + [f"c{k}" for k in range(1097)])
+    lines = [("f.csv", 1, header), ("f.csv", 2, "1,x,2.5")]
+    found = infer_lines_schema(spark.createDataFrame(lines, "file_name string, line_number int, line string")).collect()
+    assert len(found) == 1100
+    assert [tuple(r) for r in found[:3]] == [(1, "A", "int"), (2, "", "string"), (3, "b,c", "double")]
 
-    table = str(tmp_path / "dim")
-    first = replace_table(spark.createDataFrame([(1,)], "x int"), table)
-    second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), table)
-    assert first != second
-    assert current_snapshot(spark, table) == second
-    assert sorted(r.x for r in read_current(spark, table).collect()) == [2, 3]
-    assert os.path.isdir(first)
+
+def test_distinct_counts_of_empty_tables_are_zero(spark):
+    names = "event_name string, event_id string, athlete_id string, result_id string"
+    empty = spark.createDataFrame([], names)
+    assert profile.distinct_count(empty, "event_name").first()[0] == 0
+    assert list(validate.key_cardinalities(empty).first()) == [0, 0, 0, 0, 0]
+
+
+def test_mart_fanout_scans_the_fact_once(spark, tmp_path):
+    spark.createDataFrame([("distance",), ("time",), ("time",)], "event_type string").write.parquet(str(tmp_path / "fact"))
+    fact, mart = spark.read.parquet(str(tmp_path / "fact")), spark.range(2)
+    report = validate.mart_fanout(fact, mart, mart)
+    assert sorted(map(tuple, report.collect())) == [("distance", 1, 2), ("time", 2, 2)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

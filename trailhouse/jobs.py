@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, profile, star, validate
-from trailhouse.plans.gold import GOLD_TABLES, gold_refresh, table_counts
-from trailhouse.plans.layers import stored_layer, stored_layers
-from trailhouse.rules import CURRENT_RULES, FULL_DATE_RULES, LEGACY_RULES
+from trailhouse.plans.gold import current_gold, gold_refresh, table_counts
+from trailhouse.plans.layers import current_silver
+from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
 from trailhouse.sources.tables import input_path, new_run_dir, read_input, read_table, stream_location
@@ -31,57 +31,20 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "race_results")
 
 
-RAW_SPEED, RAW_PERSON = "raw_average_speed", "raw_athlete_id"
-# Raw text of the columns whose normalisation differs between rule sets.
-RAW_TEXT = {
-    "athlete_country": "raw_athlete_country",
-    "event_name": "raw_event_name",
-    "athlete_age_category": "raw_athlete_age_category",
-}
-
-
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row normalised, parsed, keyed and labelled with the rule that drops it.
-
-    Stored once per input state: silver, the drop accounting and the parsing
-    reports all read it instead of parsing the raw text again. The raw speed
-    text, the archive's person number and the raw text of the columns other
-    rule sets normalise differently are kept beside their replacements.
-    """
-
-    def build() -> DataFrame:
-        raw = spread_bronze(spark, data_dir).withColumns(
-            {
-                RAW_SPEED: F.col("athlete_average_speed"),
-                RAW_PERSON: F.col("athlete_id"),
-                **{raw_name: F.col(c) for c, raw_name in RAW_TEXT.items()},
-            }
-        )
-        return clean.label_drop_rule(clean.prepare_results(raw, CURRENT_RULES), CURRENT_RULES)
-
-    return stored_layer(spark, "prepared", [input_path(data_dir, "race_results")], repr(CURRENT_RULES), build)
-
-
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch silver (cleaned, keyed, deduplicated results), stored once per input state."""
-    return stored_layer(
-        spark,
-        "silver",
-        [input_path(data_dir, "race_results")],
-        repr(CURRENT_RULES),
-        lambda: clean.silver_of_labelled(prepared(spark, data_dir), CURRENT_RULES),
-    )
+    """Stored silver (cleaned, keyed, deduplicated results), brought up to date with its files."""
+    return current_silver(spark, input_path(data_dir, "race_results"))[0]
 
 
 def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five gold tables rebuilt from stored silver, stored once per input state."""
-    return stored_layers(
-        spark,
-        "gold",
-        [input_path(data_dir, "race_results")],
-        repr(CURRENT_RULES),
-        lambda folder: gold_refresh(spark, silver(spark, data_dir), folder),
-    )
+    """The five gold tables of the current silver."""
+    return current_gold(spark, *current_silver(spark, input_path(data_dir, "race_results")))
+
+
+def refreshed_gold(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write all five gold tables anew from silver; table name to path."""
+    rows, version = current_silver(spark, input_path(data_dir, "race_results"))
+    return gold_refresh(spark, rows, f"{version}/refreshed")
 
 
 def _gold(spark: SparkSession, data_dir: str):
@@ -97,20 +60,13 @@ def _marts(spark: SparkSession, data_dir: str):
 # ---------------------------------------------------------------- cleaning
 
 
-def spread_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw results spread over all cores for CPU-heavy parsing (see ``spread_rows``)."""
-    return clean.spread_rows(bronze(spark, data_dir))
-
-
 def normalize_results_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = bronze(spark, data_dir).columns
-    rows = prepared(spark, data_dir)
-    originals = {"athlete_average_speed": F.col(RAW_SPEED), "athlete_id": F.col(RAW_PERSON)}
-    return rows.select(*[originals.get(c, F.col(c)).alias(c) for c in columns], "event_country")
+    rows = bronze(spark, data_dir)
+    return clean.normalize_results_text(rows).select(*rows.columns, "event_country")
 
 
 def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).select(
+    return clean.parse_results_measures(bronze(spark, data_dir)).select(
         "athlete_performance",
         "event_distance_length",
         "performance_seconds",
@@ -123,15 +79,15 @@ def parse_results_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).select("event_dates", "event_date")
+    return clean.parse_event_date(bronze(spark, data_dir)).select("event_dates", "event_date")
 
 
 def parse_event_date_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.parse_event_date(spread_bronze(spark, data_dir), FULL_DATE_RULES).select("event_dates", "event_date")
+    return clean.parse_event_date(bronze(spark, data_dir), FULL_DATE_RULES).select("event_dates", "event_date")
 
 
 def results_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).select(
+    return clean.prepare_results(bronze(spark, data_dir)).select(
         "event_name",
         "event_date",
         "athlete_country",
@@ -154,27 +110,23 @@ def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "silver-results")
     source = stream_location(spark, input_path(data_dir, "race_results"))
-    cores = spark.sparkContext.defaultParallelism
     for _ in range(2):
-        update_silver(spark, [source], f"{run}/silver", f"{run}/_checkpoints/silver", spread_partitions=cores)
+        update_silver(spark, [source], f"{run}/silver", f"{run}/_checkpoints/silver")
     return read_table(spark, f"{run}/silver").select(*SILVER_COLUMNS)
 
 
 def silver_results_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver under the archived rules, re-normalising the stored prepared rows."""
-    rows = clean.renormalize(prepared(spark, data_dir), LEGACY_RULES, RAW_TEXT)
-    return clean.apply_silver_rules(rows, LEGACY_RULES).select(*SILVER_COLUMNS)
+    """Silver under the archived rules."""
+    return clean.silver_results(bronze(spark, data_dir), LEGACY_RULES)
 
 
 def silver_results_full_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver under the full date-range rule, re-dating the stored prepared rows."""
-    redated = clean.redate(prepared(spark, data_dir), FULL_DATE_RULES)
-    kept = clean.apply_silver_rules(redated, FULL_DATE_RULES).select(*SILVER_COLUMNS)
-    return clean.deduplicate_results(kept)
+    """Silver under the full date-range rule."""
+    return clean.silver_results(bronze(spark, data_dir), FULL_DATE_RULES)
 
 
 def silver_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.drop_reasons_of_labelled(prepared(spark, data_dir), CURRENT_RULES)
+    return clean.drop_reasons(bronze(spark, data_dir))
 
 
 def strict_complete_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +225,7 @@ def filter_results(spark, data_dir):
 
 
 def dim_event(spark, data_dir):
-    return gold(spark, data_dir)["dim_event"]
+    return read_table(spark, refreshed_gold(spark, data_dir)["dim_event"])
 
 
 def dim_event_per_class(spark, data_dir):
@@ -281,26 +233,24 @@ def dim_event_per_class(spark, data_dir):
 
 
 def dim_athlete(spark, data_dir):
-    return gold(spark, data_dir)["dim_athlete"]
+    return read_table(spark, refreshed_gold(spark, data_dir)["dim_athlete"])
 
 
 def fct_results(spark, data_dir):
-    return gold(spark, data_dir)["fct_results"]
+    return read_table(spark, refreshed_gold(spark, data_dir)["fct_results"])
 
 
 def mart_distance_events(spark, data_dir):
-    return gold(spark, data_dir)["mart_distance_events"]
+    return read_table(spark, refreshed_gold(spark, data_dir)["mart_distance_events"])
 
 
 def mart_time_events(spark, data_dir):
-    return gold(spark, data_dir)["mart_time_events"]
+    return read_table(spark, refreshed_gold(spark, data_dir)["mart_time_events"])
 
 
 def gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all five gold tables from silver into a fresh gold folder."""
-    gold_dir = f"{new_run_dir(spark, 'gold-refresh')}/gold"
-    paths = gold_refresh(spark, silver(spark, data_dir), gold_dir)
-    return table_counts(spark, {n: paths[n] for n in GOLD_TABLES})
+    """Rebuild all five gold tables from silver and count their rows."""
+    return table_counts(spark, refreshed_gold(spark, data_dir))
 
 
 # ---------------------------------------------------------------- profiling

@@ -114,22 +114,6 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a batch input over every core when its scan yields fewer splits.
-
-    Cleaning is CPU-bound (regular expressions, SHA-256). A large input
-    already scans in many splits and is returned unchanged; a small one (a
-    single Parquet row group, say) is hash-partitioned on all its columns so
-    the work runs on all cores without a sort.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
-
-
 def prepare_results(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Every bronze row normalised, parsed and keyed, before any filter."""
     parsed = parse_event_date(parse_results_measures(normalize_results_text(bronze, rules)), rules)
@@ -207,7 +191,7 @@ def deduplicate_results(df: DataFrame, keys_: list[str] = RESULT_KEY) -> DataFra
 
 def silver_results(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Bronze to silver: normalise, parse, key, filter, deduplicate, project."""
-    kept = apply_silver_rules(prepare_results(spread_rows(bronze), rules), rules).select(*SILVER_COLUMNS)
+    kept = apply_silver_rules(prepare_results(bronze, rules), rules).select(*SILVER_COLUMNS)
     return deduplicate_results(kept) if rules.deduplicate else kept
 
 
@@ -243,38 +227,9 @@ def drop_reasons_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT
     ).select(F.col("rule"), F.col("rows_dropped").cast("long"))
 
 
-def redate(prepared: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Prepared rows re-dated under another date rule, with the keys that depend on the date.
-
-    Text normalisation and measures do not depend on the date, so rows
-    prepared under the current rules are reused; only the start date, the
-    event key and the result key are computed again.
-    """
-    dated = parse_event_date(prepared.drop("event_date", "event_id", "result_id"), rules)
-    return computed_once(results_keys(dated.drop("athlete_id")).select(*prepared.columns))
-
-
-def renormalize(prepared: DataFrame, rules: CleaningRules, originals: dict[str, str]) -> DataFrame:
-    """Prepared rows with their text normalised again under other rules, re-keyed.
-
-    ``originals`` maps a normalised column to the column holding its raw
-    text. Measures and the start date do not depend on text normalisation,
-    so they are reused.
-    """
-    restored = prepared.withColumns({c: F.col(raw) for c, raw in originals.items()}).drop("event_country")
-    normalized = normalize_results_text(restored, rules)
-    return computed_once(results_keys(normalized.drop("event_id", "athlete_id", "result_id")))
-
-
-def silver_of_labelled(labelled: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
-    """Silver from rows labelled by :func:`label_drop_rule`: kept rows, deduplicated."""
-    kept = labelled.filter(F.col(RULE_COLUMN).isNull()).select(*SILVER_COLUMNS)
-    return deduplicate_results(kept) if rules.deduplicate else kept
-
-
 def drop_reasons(bronze: DataFrame, rules: CleaningRules = CURRENT_RULES) -> DataFrame:
     """Rows dropped by each silver rule, each charged to the first rule that drops it."""
-    labelled = label_drop_rule(prepare_results(spread_rows(bronze), rules), rules)
+    labelled = label_drop_rule(prepare_results(bronze, rules), rules)
     return drop_reasons_of_labelled(labelled, rules)
 
 

@@ -77,7 +77,7 @@ def distinct_count(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of a column, NULL counted as one value."""
     c = F.col(column)
     return df.agg(
-        (F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0)).cast("long"))
+        (F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0)))
         .cast("long")
         .alias("distinct_count")
     )

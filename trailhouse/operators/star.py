@@ -1,10 +1,9 @@
 """Star schema: event and athlete-profile dimensions, results fact, serving marts.
 
 Dimensions are grouped aggregates (partial aggregation absorbs hot keys);
-marts are left joins of the fact to both dimensions. A dimension is
-broadcast only when its stored row count is under a fixed bound
-(:func:`broadcast_allowed`); otherwise the join is left to Spark, which picks
-a sort-merge join where adaptive skew handling splits a hot event key.
+marts are left joins of the fact to both dimensions. Spark broadcasts a
+dimension whose size in bytes is below its threshold; otherwise adaptive
+execution splits a hot event key of the sort-merge join.
 """
 
 from __future__ import annotations
@@ -38,9 +37,16 @@ def _expand_attributes(df: DataFrame) -> DataFrame:
 
 
 def dim_event(silver: DataFrame) -> DataFrame:
-    """One row per event_id; finishers summed over every result row of the event."""
-    grouped = silver.groupBy("event_id").agg(
-        *_event_attributes(silver),
+    """One row per event_id; finishers summed over every result row of the event.
+
+    Sums per distinct attribute tuple first, so that the smallest tuple is
+    then taken from a few rows per event instead of every result.
+    """
+    per_tuple = silver.groupBy("event_id", *EVENT_ATTRIBUTES).agg(
+        F.sum("event_number_of_finishers").alias("event_number_of_finishers")
+    )
+    grouped = per_tuple.groupBy("event_id").agg(
+        *_event_attributes(per_tuple),
         F.sum("event_number_of_finishers").alias("event_number_of_finishers"),
     )
     return _expand_attributes(grouped).select(*DIM_EVENT_COLUMNS)
@@ -77,45 +83,24 @@ def results_mart(
     events: DataFrame,
     athletes: DataFrame,
     event_type: str,
-    broadcast_events: bool = False,
-    broadcast_athletes: bool = False,
 ) -> DataFrame:
     """Fact rows of one event type with their event and athlete attributes.
 
     Filters on the fact's own type, before the joins, so results of mixed-type
-    events are never routed by the dimension's type. A dimension is
-    broadcast only when the caller has checked its size
-    (:func:`broadcast_allowed`); otherwise Spark chooses, and adaptive
-    execution splits a hot key of a sort-merge join.
+    events are never routed by the dimension's type.
     """
     typed = fact.filter(F.col("event_type") == event_type).select(
         "result_id", "event_id", "athlete_id", "athlete_performance", "athlete_average_speed"
     )
     ev = events.select("event_id", *[c for c in EVENT_ATTRIBUTES if c != "event_type"])
     ath = athletes.select("athlete_id", *ATHLETE_ATTRIBUTES)
-    ev = F.broadcast(ev) if broadcast_events else ev
-    ath = F.broadcast(ath) if broadcast_athletes else ath
     joined = typed.join(ev, "event_id", "left").join(ath, "athlete_id", "left")
     return joined.select(*MART_COLUMNS)
 
 
-def mart_distance_events(fact: DataFrame, events: DataFrame, athletes: DataFrame, **broadcast) -> DataFrame:
-    return results_mart(fact, events, athletes, "distance", **broadcast)
-
-
-def mart_time_events(fact: DataFrame, events: DataFrame, athletes: DataFrame, **broadcast) -> DataFrame:
-    return results_mart(fact, events, athletes, "time", **broadcast)
+def mart_distance_events(fact: DataFrame, events: DataFrame, athletes: DataFrame) -> DataFrame:
+    return results_mart(fact, events, athletes, "distance")
 
 
-# A dimension row holds a 64-character key and a few short attributes; this
-# many rows stay well under a few tens of megabytes per executor.
-MAX_BROADCAST_ROWS = 250_000
-
-
-def broadcast_allowed(stored_dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a stored dimension is small enough to copy to every executor.
-
-    Counting a stored Parquet table reads only its footers, so the check is
-    cheap; call it on stored dimensions, not on unevaluated plans.
-    """
-    return stored_dimension.limit(max_rows + 1).count() <= max_rows
+def mart_time_events(fact: DataFrame, events: DataFrame, athletes: DataFrame) -> DataFrame:
+    return results_mart(fact, events, athletes, "time")

@@ -24,17 +24,18 @@ def _speed() -> Column:
 
 
 def counts_row(tables: dict[str, DataFrame], conditions: dict[str, Column] | None = None) -> DataFrame:
-    """One row with a count per named table, each optionally filtered.
+    """One row with a count per name, of all rows or of those meeting the name's condition.
 
-    Each table is counted by its own partial aggregate; the union of the
-    one-row results is folded into columns by a tiny final aggregate.
+    Names that share a DataFrame are counted in one scan of it.
     """
     conditions = conditions or {}
+    frames = {id(df): df for df in tables.values()}
     parts = []
-    for name, df in tables.items():
-        cond = conditions.get(name)
-        n = F.count_if(cond) if cond is not None else F.count(F.lit(1))
-        parts.append(df.agg(n.cast("long").alias("n")).select(F.lit(name).alias("k"), "n"))
+    for key, df in frames.items():
+        names = [name for name, table in tables.items() if id(table) == key]
+        counts = [F.count_if(conditions.get(name, F.lit(True))).alias(name) for name in names]
+        named = F.array(*[F.struct(F.lit(name).alias("k"), F.col(name).alias("n")) for name in names])
+        parts.append(df.agg(*counts).select(F.inline(named)))
     unioned = reduce(DataFrame.unionByName, parts)
     return unioned.agg(*[F.max(F.when(F.col("k") == name, F.col("n"))).alias(name) for name in tables])
 
@@ -142,7 +143,7 @@ def cross_month_net_loss(bronze: DataFrame) -> DataFrame:
 
 def _distinct_with_null(column: str) -> Column:
     c = F.col(column)
-    return (F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))).cast("long")
+    return (F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))).cast("long")
 
 
 def key_cardinalities(silver: DataFrame) -> DataFrame:

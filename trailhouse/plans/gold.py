@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import star
-from trailhouse.sources.tables import read_table, replace_table, table_path
+from trailhouse.plans.layers import finish_version, new_version, newest_version
+from trailhouse.sources.tables import materialize, read_table, table_path
 
 GOLD_TABLES = ["dim_event", "dim_athlete", "fct_results", "mart_distance_events", "mart_time_events"]
 
@@ -26,33 +27,30 @@ def table_counts(spark: SparkSession, tables: dict[str, str], schemas: dict | No
 
 
 def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str) -> dict[str, str]:
-    """Replace the dimensions and the fact from silver, then both marts.
-
-    Each table gets a new snapshot under ``<gold_dir>/<table>``, which
-    replaces the previous content for readers (``read_current``). The marts
-    are built from the stored dimensions and fact, so silver is scanned once
-    for the three base tables and each dimension's size is checked before it
-    is broadcast. Each stored table also cuts the lineage, so a lost executor
-    recomputes from the last written table, not from bronze. Returns table
-    name to the path of its new snapshot.
+    """Build the dimensions and the fact from silver, then both marts from those.
+
+    Each refresh writes a new version of all five tables,
+    ``<gold_dir>/<version>/<table>``, and returns table name to path; point
+    readers at the new paths once it returns. Earlier versions stay until you
+    expire them, so running readers never lose their files.
     """
-    dirs = {name: table_path(gold_dir, name) for name in GOLD_TABLES}
-    paths = {
-        "dim_event": replace_table(star.dim_event(silver), dirs["dim_event"]),
-        "dim_athlete": replace_table(star.dim_athlete(silver), dirs["dim_athlete"]),
-        "fct_results": replace_table(star.fct_results(silver), dirs["fct_results"]),
-    }
-    fact = read_table(spark, paths["fct_results"])
-    events = read_table(spark, paths["dim_event"])
-    athletes = read_table(spark, paths["dim_athlete"])
-    sizes = {
-        "broadcast_events": star.broadcast_allowed(events),
-        "broadcast_athletes": star.broadcast_allowed(athletes),
-    }
-    paths["mart_distance_events"] = replace_table(
-        star.mart_distance_events(fact, events, athletes, **sizes), dirs["mart_distance_events"]
-    )
-    paths["mart_time_events"] = replace_table(
-        star.mart_time_events(fact, events, athletes, **sizes), dirs["mart_time_events"]
-    )
+    version = new_version(gold_dir.rstrip("/"))
+    paths = {name: table_path(version, name) for name in GOLD_TABLES}
+    stored = lambda name: read_table(spark, paths[name])
+    materialize(star.dim_event(silver), paths["dim_event"])
+    materialize(star.dim_athlete(silver), paths["dim_athlete"])
+    materialize(star.fct_results(silver), paths["fct_results"])
+    base = [stored(name) for name in ("fct_results", "dim_event", "dim_athlete")]
+    materialize(star.mart_distance_events(*base), paths["mart_distance_events"])
+    materialize(star.mart_time_events(*base), paths["mart_time_events"])
     return paths
+
+
+def current_gold(spark: SparkSession, silver: DataFrame, silver_version: str) -> dict[str, DataFrame]:
+    """The five gold tables of one silver version, built when it has none yet."""
+    folder = f"{silver_version}/gold"
+    newest = newest_version(spark, folder)
+    if newest is None:
+        newest = gold_refresh(spark, silver, folder)[GOLD_TABLES[0]].rsplit("/", 1)[0]
+        finish_version(spark, newest, {(silver_version, 0, 0)})
+    return {name: read_table(spark, table_path(newest, name)) for name in GOLD_TABLES}

@@ -1,115 +1,91 @@
-"""Stored layers: build silver and gold once per input state, then read them.
-
-Analytics, profiling and reconciliation jobs all start from silver or gold.
-Rebuilding silver (regular expressions and SHA-256 over every raw row) for
-each dashboard query would repeat the most expensive work of the warehouse,
-so each layer is written once to the shared work folder and read back by
-every later job. A stored layer is keyed by its inputs' size, file count and
-modification time, the cleaning rules and the library's code, so a change to
-any of them builds a fresh copy; stale copies are never read.
+"""Stored versions of derived tables, brought up to date when their input files change.
+
+Every version has a folder of its own, named by its UTC time, and ends with a
+list of the input files it covers (path, size and modification time). Readers
+take the newest version with such a list, so a half-written one is never read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailhouse.operators.clean import deduplicate_results, silver_results
+from trailhouse.rules import CURRENT_RULES, CleaningRules
 from trailhouse.sources.tables import materialize, read_table, shared_work_dir
 
-_CODE_ROOT = Path(__file__).resolve().parent.parent
+FILES = "input_files"
 
 
-def _code_version() -> str:
-    digest = hashlib.sha256()
-    for path in sorted(_CODE_ROOT.rglob("*.py")):
-        digest.update(path.relative_to(_CODE_ROOT).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
+def _hadoop(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def input_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of every data file at or below ``path``."""
+    hadoop_path, fs = _hadoop(spark, path)
+    files, found = fs.listFiles(hadoop_path, True), set()
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return found
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Size, file count and modification time of each input path."""
-    parts = []
-    for p in paths:
-        hpath, fs = _hadoop_fs(spark, p)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
-    return "\n".join(parts)
+def new_version(folder: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{folder}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _complete_copy(spark: SparkSession, prefix: str, marker: str) -> str | None:
-    """A finished copy ``<prefix>-<id>`` (one holding ``marker``), if any."""
-    parent, stem = prefix.rsplit("/", 1)
-    hpath, fs = _hadoop_fs(spark, parent)
-    if not fs.exists(hpath):
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest version whose list of input files is complete."""
+    hadoop_path, fs = _hadoop(spark, folder)
+    if not fs.exists(hadoop_path):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-    for folder in names:
-        if folder.startswith(stem + "-"):
-            candidate = f"{parent}/{folder}"
-            mpath, _ = _hadoop_fs(spark, f"{candidate}/{marker}")
-            if fs.exists(mpath):
-                return candidate
+    for name in sorted((s.getPath().getName() for s in fs.listStatus(hadoop_path)), reverse=True):
+        done, _ = _hadoop(spark, f"{folder}/{name}/{FILES}/_SUCCESS")
+        if fs.exists(done):
+            return f"{folder}/{name}"
     return None
 
 
-def _layer_prefix(spark: SparkSession, name: str, inputs: list[str], settings: str) -> str:
-    key = hashlib.sha256(
-        "\n".join([name, settings, _code_version(), input_fingerprint(spark, inputs)]).encode()
-    ).hexdigest()[:20]
+def finish_version(spark: SparkSession, version: str, files: set[tuple[str, int, int]]) -> None:
+    listed = spark.createDataFrame(sorted(files), "path string, bytes long, modified long")
+    listed.coalesce(1).write.parquet(f"{version}/{FILES}")
+
+
+def covered_files(spark: SparkSession, version: str | None) -> set[tuple[str, int, int]]:
+    return set(map(tuple, read_table(spark, f"{version}/{FILES}").collect())) if version else set()
+
+
+def layer_folder(spark: SparkSession, name: str, source: str, settings: str) -> str:
+    key = hashlib.sha256(f"{source}|{settings}".encode()).hexdigest()[:16]
     return f"{shared_work_dir(spark)}/layers/{name}-{key}"
 
 
-def stored_layer(
-    spark: SparkSession,
-    name: str,
-    inputs: list[str],
-    settings: str,
-    build: Callable[[], DataFrame],
-) -> DataFrame:
-    """The stored table ``name`` for these inputs, built by ``build`` if missing.
+def current_silver(spark: SparkSession, source: str, rules: CleaningRules = CURRENT_RULES) -> tuple[DataFrame, str]:
+    """Silver over all results files at ``source``, and the version it was read from.
 
-    Each build writes a folder of its own and a finished copy is recognised by
-    Spark's ``_SUCCESS`` file, so concurrent builders never write into the same
-    folder and a half-written copy is never read.
-    """
-    prefix = _layer_prefix(spark, name, inputs, settings)
-    path = _complete_copy(spark, prefix, "_SUCCESS")
-    if path is None:
-        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        materialize(build(), path)
-    return read_table(spark, path)
-
-
-def stored_layers(
-    spark: SparkSession,
-    name: str,
-    inputs: list[str],
-    settings: str,
-    build: Callable[[str], dict[str, str]],
-) -> dict[str, DataFrame]:
-    """Several stored tables written together by ``build(folder)``.
-
-    ``build`` returns table name to path; a small ``_tables`` table, written
-    last, lists them and marks the copy finished.
+    When files were only added, just those are cleaned and merged into the
+    newest version. Deduplication keeps the smallest copy of a result, so the
+    merge gives the same rows as a full build. Changed or removed files bring
+    a full build.
     """
-    prefix = _layer_prefix(spark, name, inputs, settings)
-    folder = _complete_copy(spark, prefix, "_tables/_SUCCESS")
-    if folder is None:
-        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        paths = build(folder)
-        listing = spark.createDataFrame(list(paths.items()), "table string, path string")
-        listing.coalesce(1).write.parquet(f"{folder}/_tables")
-    listed = {r["table"]: r["path"] for r in read_table(spark, f"{folder}/_tables").collect()}
-    return {n: read_table(spark, p) for n, p in listed.items()}
+    folder = layer_folder(spark, "silver", source, repr(rules))
+    files, newest = input_files(spark, source), newest_version(spark, folder)
+    known = covered_files(spark, newest)
+    if newest is None or known != files:
+        if known and known < files and rules.deduplicate:
+            reader = spark.read.option("basePath", source)
+            added = silver_results(reader.parquet(*sorted(path for path, _, _ in files - known)), rules)
+            rows = deduplicate_results(read_table(spark, f"{newest}/rows").unionByName(added))
+        else:
+            rows = silver_results(spark.read.parquet(source), rules)
+        newest = new_version(folder)
+        materialize(rows, f"{newest}/rows")
+        finish_version(spark, newest, files)
+    return read_table(spark, f"{newest}/rows"), newest

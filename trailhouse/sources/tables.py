@@ -1,15 +1,11 @@
 """Table storage: Parquet folders, one namespace folder per layer.
 
-Paths may be any Hadoop-compatible URI. Nothing here deletes data: a new
-table is written to a fresh folder, and a table that is rebuilt in place (the
-gold tables) gets a new snapshot folder per rebuild; readers take the newest
-complete snapshot, so they never see a half-written table. Old snapshots are
-left for the operator to expire.
+Paths may be any Hadoop-compatible URI. Nothing here deletes data: every table
+is written to a fresh folder.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 import uuid
 
@@ -46,51 +42,6 @@ def materialize(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-SNAPSHOT_PREFIX = "snapshot="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def replace_table(df: DataFrame, table_dir: str) -> str:
-    """Make ``df`` the current content of the table at ``table_dir``.
-
-    Writes a new snapshot folder named by the UTC time of the write; returns
-    its path.
-    """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir.rstrip('/')}/{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-    materialize(df, path)
-    return path
-
-
-def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete snapshot of a table, or None."""
-    hpath, fs = _fs(spark, table_dir)
-    if not fs.exists(hpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()), reverse=True
-    )
-    for name in names:
-        if name.startswith(SNAPSHOT_PREFIX):
-            done, _ = _fs(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS")
-            if fs.exists(done):
-                return f"{table_dir.rstrip('/')}/{name}"
-    return None
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current content of a table rebuilt with :func:`replace_table`."""
-    path = current_snapshot(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"no complete snapshot under {table_dir}")
-    return read_table(spark, path)
-
-
 def layer_dir(warehouse: str, layer: str) -> str:
     """Namespace folder of one layer inside a warehouse."""
     if layer not in LAYERS:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailhouse.operators.clean import silver_results
 from trailhouse.rules import CURRENT_RULES, CleaningRules
 from trailhouse.schemas import BRONZE_SCHEMA
 from trailhouse.streaming.bronze import MAX_FILE_AGE, append_available
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Most input per micro-batch; a larger single file is a batch of its own.
+BATCH_BYTES = "1t"
+
 
 def bronze_stream(
     spark: SparkSession,
@@ -33,6 +37,8 @@ def bronze_stream(
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         return reader.parquet(path)
 
     return reduce(DataFrame.unionByName, [one(p) for p in bronze_paths])
@@ -45,16 +51,18 @@ def update_silver(
     checkpoint_dir: str,
     rules: CleaningRules = CURRENT_RULES,
     max_files_per_trigger: int | None = None,
-    spread_partitions: int | None = None,
 ) -> None:
     """Clean the bronze rows that arrived since the last run and append them.
 
     Deduplication state lives in the checkpoint, so a result seen in any
-    earlier run is never appended again. ``spread_partitions`` hash-spreads
-    each micro-batch before parsing, for inputs made of few large files;
-    leave it unset when micro-batches already hold many files.
+    earlier run is never appended again. It is kept in RocksDB on the
+    executors' disks, since it grows with the number of results. A backlog is
+    worked off in micro-batches of ``BATCH_BYTES``.
     """
     stream = bronze_stream(spark, bronze_paths, max_files_per_trigger)
-    if spread_partitions:
-        stream = stream.repartition(spread_partitions, *[F.col(f"`{c}`") for c in stream.columns])
-    append_available(silver_results(stream, rules), silver_dir, checkpoint_dir)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        append_available(silver_results(stream, rules), silver_dir, checkpoint_dir)
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
