@@ -107,8 +107,7 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     )
     return _let(
         digest,
-        lambda d: F.when(entity.contains("@"), _respelled(entity, d))
-        .when(entity.rlike(r"\p{L}"), _renamed(entity, d))
+        lambda d: F.when(entity.rlike(r"^[^@]*\p{L}[^@]*$"), _renamed(entity, d))
         .when(entity.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), address(d))
         .otherwise(_respelled(entity, d)),
     )
@@ -129,7 +128,7 @@ def repeated_attempts(found: DataFrame, key: str) -> DataFrame:
     """
     tried = found.select("identity", F.lit(0).alias("attempt"))
     while True:
-        made = tried.withColumn("made", identity(surrogate(F.col("identity"), F.col("attempt"), key)))
+        made = tried.withColumn("made", _let(surrogate(F.col("identity"), F.col("attempt"), key), identity))
         holders = made.groupBy("made").agg(F.min("identity").alias("holder"), F.count("*").alias("n"))
         shared = made.join(holders.where("n > 1"), "made").where("identity != holder").select("identity")
         taken = made.join(found.select(F.col("identity").alias("made")), "made", "left_semi").select("identity")
