@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, profile, star, validate
 from trailhouse.plans.gold import current_gold, gold_refresh, table_counts
-from trailhouse.plans.layers import current_silver
+from trailhouse.plans.layers import current_silver, new_version
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
-from trailhouse.sources.tables import input_path, new_run_dir, read_input, read_table, stream_location
+from trailhouse.sources.tables import input_path, materialize, new_run_dir, read_input, read_table, stream_location
 from trailhouse.streaming.silver import update_silver
 
 
@@ -41,10 +41,21 @@ def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return current_gold(spark, *current_silver(spark, input_path(data_dir, "race_results")))
 
 
-def refreshed_gold(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write all five gold tables anew from silver; table name to path."""
+def rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write one gold table anew and return what was written.
+
+    Dimensions and fact are built from silver, marts from the stored three.
+    """
     rows, version = current_silver(spark, input_path(data_dir, "race_results"))
-    return gold_refresh(spark, rows, f"{version}/refreshed")
+    build = getattr(star, name)
+    if name.startswith("mart_"):
+        tables = current_gold(spark, rows, version)
+        table = build(tables["fct_results"], tables["dim_event"], tables["dim_athlete"])
+    else:
+        table = build(rows)
+    path = f"{new_version(f'{version}/rebuilt')}/{name}"
+    materialize(table, path)
+    return read_table(spark, path)
 
 
 def _gold(spark: SparkSession, data_dir: str):
@@ -225,7 +236,7 @@ def filter_results(spark, data_dir):
 
 
 def dim_event(spark, data_dir):
-    return read_table(spark, refreshed_gold(spark, data_dir)["dim_event"])
+    return rebuilt(spark, data_dir, "dim_event")
 
 
 def dim_event_per_class(spark, data_dir):
@@ -233,24 +244,25 @@ def dim_event_per_class(spark, data_dir):
 
 
 def dim_athlete(spark, data_dir):
-    return read_table(spark, refreshed_gold(spark, data_dir)["dim_athlete"])
+    return rebuilt(spark, data_dir, "dim_athlete")
 
 
 def fct_results(spark, data_dir):
-    return read_table(spark, refreshed_gold(spark, data_dir)["fct_results"])
+    return rebuilt(spark, data_dir, "fct_results")
 
 
 def mart_distance_events(spark, data_dir):
-    return read_table(spark, refreshed_gold(spark, data_dir)["mart_distance_events"])
+    return rebuilt(spark, data_dir, "mart_distance_events")
 
 
 def mart_time_events(spark, data_dir):
-    return read_table(spark, refreshed_gold(spark, data_dir)["mart_time_events"])
+    return rebuilt(spark, data_dir, "mart_time_events")
 
 
 def gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five gold tables from silver and count their rows."""
-    return table_counts(spark, refreshed_gold(spark, data_dir))
+    rows, version = current_silver(spark, input_path(data_dir, "race_results"))
+    return table_counts(spark, gold_refresh(spark, rows, f"{version}/refreshed"))
 
 
 # ---------------------------------------------------------------- profiling

@@ -14,7 +14,7 @@ from trailhouse.streaming.bronze import MAX_FILE_AGE, append_available
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Most input per micro-batch; a larger single file is a batch of its own.
-BATCH_BYTES = "1t"
+BATCH_BYTES = 10**12
 
 
 def bronze_stream(
