@@ -93,7 +93,8 @@ def _ridge(labelled: DataFrame, kernel: KernelMap) -> np.ndarray:
         for batch in batches:
             for row, sums in zip(batch["row"], batch["sums"]):
                 total[row] = total[row] + sums if row in total else sums
-        yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
+        if total:
+            yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
 
     schema = "row int, sums array<double>"
     rows = labelled.mapInPandas(partial, schema).repartition("row").mapInPandas(add, schema).collect()
