@@ -49,7 +49,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, ``matched_words`` and
-    ``item_words``, one row per pair. Null or empty texts match nothing, and
+    ``item_words``, one row per pair. Each word of a question counts once,
+    however often the document repeats it. Null or empty texts match nothing, and
     questions of fewer than five words are too short to be recognised.
     """
     items = stored(
@@ -90,14 +91,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.filter("places", lambda p: p["same"] & p["slot"])
     asked = F.size(F.array_distinct(F.transform(slots, lambda p: p["asked"])))
     replaced = F.size(F.array_distinct(F.transform(slots, lambda p: F.struct(p["asked"], p["given"]))))
-    literal = F.size(F.filter("places", lambda p: p["same"] & ~p["slot"]))
-    counted = compared.select(
-        "doc_id", "item_id", "item_words", literal.alias("literal"), F.when(asked == replaced, F.size(slots)).otherwise(0).alias("slots")
-    )
+    matched = compared.select(
+        "doc_id", "item_id", "item_words", (asked == replaced).alias("consistent"), F.posexplode("places").alias("at", "place")
+    ).where("place.same and (consistent or not place.slot)")
     needed = F.least(F.lit(LEAK_WORDS), F.ceil(F.col("item_words") * LEAK_SHARE))
     return (
-        counted.groupBy("doc_id", "item_id", "item_words")
-        .agg(F.sum("literal").alias("literal"), F.sum(F.col("literal") + F.col("slots")).alias("matched_words"))
+        matched.groupBy("doc_id", "item_id", "item_words")
+        .agg(
+            F.size(F.collect_set(F.when(~F.col("place.slot"), F.col("at")))).alias("literal"),
+            F.size(F.collect_set("at")).alias("matched_words"),
+        )
         .where((F.col("matched_words") >= needed) & (2 * F.col("literal") >= needed))
         .select("doc_id", "item_id", "matched_words", "item_words")
     )
