@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm.tables import stored
 
-#: Documents are read in adjoining windows and questions in all windows, so
-#: any run of 2 * WINDOW_WORDS - 1 common words contains a common window.
+#: Documents and questions are read in all windows, so any run of WINDOW_WORDS common words is a hit.
 WINDOW_WORDS = 5
 #: A question leaks with this many aligned words, or this share of a shorter one.
 LEAK_WORDS, LEAK_SHARE = 13, 0.8
@@ -38,9 +37,9 @@ def template_words(text: str) -> Column:
     return plain_words(F.regexp_replace(units, r"(?<=[\p{L}0-9,;] )\p{Lu}\p{Ll}+", NAME))
 
 
-def _windows(words: str, step: int) -> Column:
-    """Hashes of the word windows that start at every ``step``-th word."""
-    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1, F.lit(step)))
+def _windows(words: str) -> Column:
+    """Hashes of the word windows that start at each word."""
+    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
 
 
@@ -60,13 +59,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark-items",
     )
     item_windows = stored(
-        items.select("item_id", F.posexplode(_windows("item", 1)).alias("item_at", "window")), "benchmark-windows"
+        items.select("item_id", F.posexplode(_windows("item")).alias("item_at", "window")), "benchmark-windows"
     )
     texts = docs.where("text is not null").select("doc_id", "text")
     doc_words = texts.select("doc_id", template_words("text").alias("words"))
-    doc_windows = doc_words.select("doc_id", F.posexplode(_windows("words", WINDOW_WORDS)).alias("chunk", "window"))
+    doc_windows = doc_words.select("doc_id", F.posexplode(_windows("words")).alias("doc_at", "window"))
     hits = doc_windows.join(item_windows, "window")
-    shift = (F.col("chunk") * WINDOW_WORDS - F.col("item_at")).alias("shift")
+    shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     aligned = stored(hits.select("doc_id", "item_id", shift).distinct(), "alignments")
 
     by_doc = aligned.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("hits"))
