@@ -1,10 +1,11 @@
 """Find benchmark questions in training documents, also with changed numbers and names.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders. Template windows of the benchmark are hash-joined with windows
-of the documents. Each hit gives an alignment, along which the whole question
-is compared: equal words count, and placeholders count when every value of
-the question is replaced by one and the same value throughout.
+placeholders. Windows of the benchmark, as written and as templates, are
+hash-joined with windows of the documents. Each hit gives an alignment, along
+which the whole question is compared: equal words and values count, and changed
+values count when every value of the question is replaced by one and the same
+value throughout. At least half of the needed words must be unchanged.
 """
 
 from __future__ import annotations
@@ -37,10 +38,18 @@ def template_words(text: str) -> Column:
     return plain_words(F.regexp_replace(units, r"(?<=[\p{L}0-9,;] )\p{Lu}\p{Ll}+", NAME))
 
 
-def _windows(words: str) -> Column:
-    """Hashes of the word windows that start at each word."""
+def _windows(words: str, values: str) -> Column:
+    """Hashes of the windows that start at each word, of the template and, where it differs, of the text itself."""
     starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
+    hashed = lambda kind, at: F.xxhash64(F.slice(kind, at, WINDOW_WORDS))
+    return F.transform(
+        F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.array_distinct(F.array(hashed(words, at), hashed(values, at)))
+    )
+
+
+def _placed_windows(texts: DataFrame, key: str, words: str, values: str, at: str) -> DataFrame:
+    """One row per window hash, with the position ``at`` of its first word."""
+    return texts.select(key, F.posexplode(_windows(words, values)).alias(at, "hashes")).select(key, at, F.explode("hashes").alias("window"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -58,13 +67,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct(),
         "benchmark-items",
     )
-    item_windows = stored(
-        items.select("item_id", F.posexplode(_windows("item")).alias("item_at", "window")), "benchmark-windows"
-    )
+    item_windows = stored(_placed_windows(items, "item_id", "item", "item_values", "item_at"), "benchmark-windows")
     texts = docs.where("text is not null").select("doc_id", "text")
-    doc_words = texts.select("doc_id", template_words("text").alias("words"))
-    doc_windows = doc_words.select("doc_id", F.posexplode(_windows("words")).alias("doc_at", "window"))
-    hits = doc_windows.join(item_windows, "window")
+    doc_words = texts.select("doc_id", template_words("text").alias("words"), plain_words("text").alias("values"))
+    hits = _placed_windows(doc_words, "doc_id", "words", "values", "doc_at").join(item_windows, "window")
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     aligned = stored(hits.select("doc_id", "item_id", shift).distinct(), "alignments")
 
@@ -80,24 +86,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.transform(
             "item",
             lambda word, at: F.struct(
-                (word == F.get("words", F.col("shift") + at)).alias("same"),
-                word.rlike("^[0-9]").alias("slot"),
+                (F.get("item_values", at) == F.get("values", F.col("shift") + at)).alias("literal"),
+                (word.rlike("^[0-9]") & (word == F.get("words", F.col("shift") + at))).alias("slot"),
                 F.get("item_values", at).alias("asked"),
                 F.get("values", F.col("shift") + at).alias("given"),
             ),
         ).alias("places"),
     )
-    slots = F.filter("places", lambda p: p["same"] & p["slot"])
+    slots = F.filter("places", lambda p: p["slot"])
     asked = F.size(F.array_distinct(F.transform(slots, lambda p: p["asked"])))
     replaced = F.size(F.array_distinct(F.transform(slots, lambda p: F.struct(p["asked"], p["given"]))))
     matched = compared.select(
         "doc_id", "item_id", "item_words", (asked == replaced).alias("consistent"), F.posexplode("places").alias("at", "place")
-    ).where("place.same and (consistent or not place.slot)")
+    ).where("place.literal or (consistent and place.slot)")
     needed = F.least(F.lit(LEAK_WORDS), F.ceil(F.col("item_words") * LEAK_SHARE))
     return (
         matched.groupBy("doc_id", "item_id", "item_words")
         .agg(
-            F.size(F.collect_set(F.when(~F.col("place.slot"), F.col("at")))).alias("literal"),
+            F.size(F.collect_set(F.when(F.col("place.literal"), F.col("at")))).alias("literal"),
             F.size(F.collect_set("at")).alias("matched_words"),
         )
         .where((F.col("matched_words") >= needed) & (2 * F.col("literal") >= needed))
