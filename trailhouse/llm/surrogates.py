@@ -4,7 +4,8 @@ E-mail addresses, phone, card and social security numbers, network addresses
 and names after a title are found by patterns. Each is replaced by a value
 derived from a secret key, so one person keeps one surrogate in all documents.
 A surrogate has the original's separators, letter case and length; names keep
-gender and script.
+gender and script. Each word of a name has a surrogate of its own, which also
+replaces the word where the same document repeats it without a title.
 
 Two originals must never share a surrogate, and no surrogate may be someone
 else's original. Both are checked over the distinct entities of all documents;
@@ -19,6 +20,14 @@ from pyspark.sql import functions as F
 from trailhouse.llm.tables import stored
 
 WOMEN, MEN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа", r"Mr|Herr|Monsieur|Señor|Sr|Господин"
+TITLE = rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? "
+#: Capitalised words, with initials, double names and the particles of family names.
+NAME_WORD = r"(?:\p{Lu}(?:\. ?|['’ ]))*+\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
+PARTICLES = r"(?:(?:von|van|zu|de|del|der|den|di|du|la) ){0,3}"
+NAME = f"{TITLE}{PARTICLES}{NAME_WORD}(?: {PARTICLES}{NAME_WORD})*+"
+#: What is replaced in a name: words, halves of double names and initials, but not the O of O'Brien.
+NAME_PART = r"\p{Lu}(?!['’])[\p{L}\p{M}]*+"
+
 #: One pattern per kind of entity. Look-behinds keep the scan linear on long runs of letters or digits.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -26,7 +35,7 @@ PATTERNS = {
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "social": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{L}}++",
+    "name": NAME,
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -113,10 +122,50 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     )
 
 
-def entities(text: str | Column) -> Column:
-    """All entities of a text, in order, as written."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(ENTITY), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+def _matches(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+
+def _name_parts(name: Column, title: Column) -> Column:
+    """The words of a name without its title, each as an entity of its own after ``title``."""
+    return F.transform(F.regexp_extract_all(name, F.lit(NAME_PART), F.lit(0)), lambda word: F.concat(title, F.lit(" "), word))
+
+
+def _people(text: Column) -> Column:
+    """The words of all names after titles, as ``Mrs`` or ``Mr`` and the word."""
+    title = lambda name: F.when(name.rlike(f"^(?:{WOMEN})"), "Mrs").otherwise("Mr")
+    return F.array_distinct(F.flatten(F.transform(_matches(text, NAME), lambda n: _name_parts(F.regexp_replace(n, f"^{TITLE}", ""), title(n)))))
+
+
+def _with_people(people: Column) -> Column:
+    """Pattern of all entities and of the words of ``people`` without a title, also before an s."""
+    words = F.transform(F.filter(people, lambda p: p.rlike(r" \p{L}.")), lambda p: F.substring_index(p, " ", -1))
+    return F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?:"), F.array_join(words, "|"), F.lit(r")(?=s?(?![\p{L}\p{M}]))"))
+
+
+def _parted(entity: Column, people: Column) -> Column:
+    """An entity as ``heading``, the ``parts`` to replace and the ``gaps`` around them."""
+    heading = F.regexp_extract(entity, f"^{TITLE}", 0)
+    name = F.substr(entity, F.length(heading) + 1)
+    known = F.get(F.filter(people, lambda p: F.substring_index(p, " ", -1) == entity), F.lit(0))
+    title = F.when(heading == "", F.substring_index(known, " ", 1)).when(heading.rlike(f"^(?:{WOMEN})"), "Mrs").otherwise("Mr")
+    struct = lambda heading, gaps, parts: F.struct(heading.alias("heading"), gaps.alias("gaps"), parts.alias("parts"))
+    return F.when(
+        entity.rlike(r"^[^@]*\p{L}[^@]*$"), struct(heading, F.split(name, NAME_PART, -1), _name_parts(name, title))
+    ).otherwise(struct(F.lit(""), F.array(F.lit("")), F.array(entity)))
+
+
+def entities(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the whole ``row``, its ``people`` and the entities ``found`` in its text, in order."""
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"), _people(F.col("text")).alias("people"))
+    text, people = F.col("row.text"), F.col("people")
+    repeated = F.regexp_extract_all(text, _with_people(people), F.lit(0))
+    written = rows.select("doc_id", "row", "people", F.when(F.size(people) > 0, repeated).otherwise(_matches(text, ENTITY)).alias("written"))
+    return written.select("doc_id", "row", "people", F.transform("written", lambda entity: _parted(entity, people)).alias("found"))
+
+
+def _woven(gaps: Column, new: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, new, lambda gap, put: F.concat(gap, F.coalesce(put, F.lit("")))), "")
 
 
 def repeated_attempts(found: DataFrame, key: str) -> DataFrame:
@@ -146,17 +195,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     that ``n_replaced`` replaces a column of that name. Null texts stay null.
     Keep ``key`` secret: who knows it can test guesses.
     """
-    spelled = docs.select("doc_id", entities("text").alias("found")).where(F.size("found") > 0)
-    mentions = stored(spelled.select("doc_id", F.explode(F.array_distinct(F.transform("found", identity))).alias("identity")), "entities")
+    parts = entities(docs.select("doc_id", "text")).where(F.size("found") > 0).select("doc_id", F.flatten("found.parts").alias("parts"))
+    mentions = stored(parts.select("doc_id", F.explode(F.array_distinct(F.transform("parts", identity))).alias("identity")), "entities")
     again = repeated_attempts(mentions.select("identity").distinct(), key)
     by_doc = mentions.join(again, "identity").groupBy("doc_id")
     attempts = stored(by_doc.agg(F.map_from_entries(F.collect_list(F.struct("identity", "attempt"))).alias("attempts")), "attempts")
 
-    joined = docs.select("doc_id", F.struct(*docs.columns).alias("row"), entities("text").alias("found")).join(attempts, "doc_id", "left")
+    joined = entities(docs).join(attempts, "doc_id", "left")
     attempt = lambda entity: F.coalesce(F.get(F.filter(F.map_entries("attempts"), lambda e: e["key"] == identity(entity)), F.lit(0))["value"], F.lit(0))
-    new = F.transform("found", lambda entity: surrogate(entity, attempt(entity), key))
-    gaps = F.split("row.text", ENTITY, -1)
-    woven = F.zip_with(gaps, new, lambda gap, put: F.concat(gap, F.coalesce(put, F.lit(""))))
-    text = F.when(F.size("found") > 0, F.array_join(woven, "")).otherwise(F.col("row.text"))
+
+    def new(part: Column) -> Column:
+        """The surrogate without the title; an initial stays an initial."""
+        made = F.regexp_replace(surrogate(part, attempt(part), key), "^Mrs? ", "")
+        return F.left(made, F.when(part.rlike("^Mrs? .$"), 1).otherwise(2**31 - 1))
+
+    replaced = F.transform("found", lambda e: F.concat(e["heading"], _woven(e["gaps"], F.transform(e["parts"], new))))
+    gaps = F.when(F.size("people") > 0, F.split("row.text", _with_people(F.col("people")), -1)).otherwise(F.split("row.text", ENTITY, -1))
+    text = F.when(F.size("found") > 0, _woven(gaps, replaced)).otherwise(F.col("row.text"))
     columns = [text.alias("text") if c == "text" else F.col(f"row.{c}").alias(c) for c in docs.columns if c != "n_replaced"]
     return joined.select(*columns, F.size("found").alias("n_replaced"))
