@@ -28,11 +28,19 @@ NAME = f"{TITLE}{PARTICLES}{NAME_WORD}(?: {PARTICLES}{NAME_WORD})*+"
 #: What is replaced in a name: words, halves of double names and initials, but not the O of O'Brien.
 NAME_PART = r"\p{Lu}(?!['’])[\p{L}\p{M}]*+"
 
+#: Country codes of phone numbers, and what may stand before a digit or the area code.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+DIGIT, TRUNK = r"(?:[ ./-]|\) ?| ?\()?[0-9]", r"(?: ?\(0\))?"
+#: Countries whose numbers all have one length come first, so that a number that follows stays outside.
+ABROAD = rf"(?:1|44){TRUNK}(?:{DIGIT}){{10}}|3[34]{TRUNK}(?:{DIGIT}){{9}}|{COUNTRY}{TRUNK}(?:{DIGIT}){{7,12}}"
+
 #: One pattern per kind of entity. Look-behinds keep the scan linear on long runs of letters or digits.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "network": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "international": rf"(?<![0-9+])\+(?:{ABROAD})(?![0-9])",
+    "plain phone": r"(?<![0-9A-Za-z])(?<![0-9][.,])[0-9]{10}(?![0-9A-Za-z]|[.,][0-9])",
     "social": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9A-Za-z])",
     "name": NAME,
@@ -55,15 +63,18 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _own_digits(number: Column) -> Column:
+    """Digits without the country code and the (0) that some write after it."""
+    return _digits(F.regexp_replace(number, rf"^\+{COUNTRY}|\(0\)", ""))
+
+
 def identity(entity: Column) -> Column:
     """What makes two spellings the same entity: case, separators and country codes don't count."""
-    number = _digits(entity)
     return (
         F.when(entity.contains("@"), F.lower(entity))
         .when(entity.rlike(r"\p{L}"), F.regexp_replace(entity, r"\.", ""))
         .when(entity.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), entity)
-        .when(F.length(number).between(10, 13) & entity.rlike(r"[^0-9]"), F.right(number, F.lit(10)))
-        .otherwise(number)
+        .otherwise(_own_digits(entity))
     )
 
 
@@ -73,10 +84,10 @@ def _nibble(digest: Column, at: Column) -> Column:
 
 
 def _respelled(entity: Column, digest: Column) -> Column:
-    """Each letter and digit replaced. Digits count from the right, up to the ten that identify a phone number."""
+    """Each letter and digit replaced. Digits count from the right, up to the country code, which stays."""
     chars = F.split(entity, "")
     number = entity.rlike(r"^[^\p{L}]+$")
-    skipped = F.when(number & entity.rlike("[^0-9]") & F.length(_digits(entity)).between(11, 13), F.length(_digits(entity)) - 10).otherwise(0)
+    skipped = F.length(_digits(entity)) - F.length(_own_digits(entity))
 
     def respell(skip: Column) -> Column:
         def spell(char: Column, at: Column) -> Column:
