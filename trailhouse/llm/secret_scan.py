@@ -3,7 +3,8 @@
 Strings of token characters are scanned with a sliding window. The window's
 Shannon entropy is updated from the counts of the character that enters and
 the one that leaves. A string whose best window reaches the limit of its
-character class is reported, unless an allowed pattern explains it.
+character class is reported. What a fixed or an allowed pattern explains is
+cut out of a string first, and the pieces left are judged one by one.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character from which a window looks random; 20 characters hold 4.32 at most.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
-#: Identifiers and sample alphabets that are no secrets.
-ALLOWED = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(abcdefghijkl|0123456789ab|1234567890).*"
+#: Identifiers and sample alphabets that are no secrets; an alphabet goes on as far as its letters do.
+ALPHABET_END = "m?n?o?p?q?r?s?t?u?v?w?x?y?z?"
+ALLOWED = (
+    r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+    rf"|(?:0123456789)?abcdefghijkl{ALPHABET_END}|0123456789abc?d?e?f?g?h?i?j?k?l?{ALPHABET_END}|1234567890"
+)
 
 
 def _placed(text: Column, pattern: str, kind: int, valid: Column | None = None) -> Column:
@@ -74,20 +79,37 @@ def window_entropy(value: Column) -> Column:
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a candidate string mixes letters and digits and reaches its class's entropy limit."""
+    """Whether a string mixes capitals, small letters or digits and reaches its class's entropy limit."""
     limit = F.when(value.rlike("^[0-9a-fA-F-]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(f"^({ALLOWED})$")
+    mixed = (value.rlike("[0-9]") & value.rlike("[A-Za-z]")) | (value.rlike("[a-z]") & value.rlike("[A-Z]"))
     return F.when(mixed, window_entropy(value) >= limit).otherwise(False)
 
 
+def _pieces(span: Column, cuts: Column) -> Column:
+    """What is left of a span between ``cuts``, which are sorted by start, in pieces of at least one window."""
+    piece = lambda start, end: F.struct(
+        start.alias("start"),
+        span["kind"].alias("kind"),
+        end.alias("end"),
+        F.substr(span["text"], start - span["start"] + 1, end - start).alias("text"),
+    )
+    inside = F.filter(cuts, lambda c: (c["start"] < span["end"]) & (c["end"] > span["start"]))
+    starts = F.concat(F.array(span["start"]), F.transform(inside, lambda c: c["end"]))
+    ends = F.concat(F.transform(inside, lambda c: c["start"]), F.array(span["end"]))
+    # A long cut may reach over later ones, so a piece starts where all cuts before it have ended.
+    reached = F.transform(starts, lambda _, k: F.array_max(F.slice(starts, 1, k + 1)))
+    bounds = F.filter(F.arrays_zip(reached.alias("start"), ends.alias("end")), lambda b: b["end"] - b["start"] >= WINDOW)
+    return F.transform(bounds, lambda b: piece(b["start"], b["end"]))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Spans of possible secrets in every document.
 
     Needs ``doc_id`` and ``text``; a null text counts as empty. Returns
     ``doc_id`` and ``spans``, structs of ``start``, ``kind`` (index into
     ``KINDS``), ``end`` (exclusive) and ``text``, by start and kind. Positions
-    are code points. Random-looking strings that overlap a span found by a
-    pattern are not reported again.
+    are code points. Of random-looking strings, the parts found by a pattern are
+    not reported again.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = _placed(text, ASSIGNMENT, 0, F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2)))
@@ -97,14 +119,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             F.filter(assigned, lambda s: F.length(s["value"]) >= ASSIGNED_CHARS), _placed(text, ACCESS_KEY, 1), _placed(text, HEX_STRING, 2)
         ).alias("known"),
         _placed(text, CANDIDATE, 3).alias("candidates"),
+        F.when(text.rlike(CANDIDATE), _placed(text, ALLOWED, 4)).alias("allowed"),
     )
-
-    def new(span: Column) -> Column:
-        overlaps = F.exists("known", lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
-        return F.when(overlaps, False).otherwise(looks_random(span["text"]))
-
-    spans = F.array_sort(F.concat("known", F.filter("candidates", new)))
-    return scanned.select("doc_id", F.transform(spans, lambda s: s.dropFields("value")).alias("spans"))
+    cuts = F.array_sort(F.concat("known", "allowed"))
+    cut = scanned.select("doc_id", "known", "candidates", F.when(F.size("candidates") > 0, cuts).alias("cuts"))
+    left = cut.select("doc_id", "known", F.flatten(F.transform("candidates", lambda c: _pieces(c, F.col("cuts")))).alias("pieces"))
+    known = F.transform("known", lambda s: s.dropFields("value"))
+    random = F.filter("pieces", lambda s: looks_random(s["text"]))
+    return left.select("doc_id", F.array_sort(F.concat(known, random)).alias("spans"))
 
 
 def secret_digests(docs: DataFrame) -> DataFrame:
