@@ -6,11 +6,13 @@ hash-joined with windows of the documents. Each hit gives an alignment, along
 which the whole question is compared: equal words and values count, and changed
 values count when every value of the question is replaced by one and the same
 value throughout. At least half of the needed words must be unchanged.
+Alignments a few words apart count together, as edits inside a passage shift
+what follows; phrases scattered over a document do not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.llm.tables import stored
@@ -19,6 +21,8 @@ from trailhouse.llm.tables import stored
 WINDOW_WORDS = 5
 #: A question leaks with this many aligned words, or this share of a shorter one.
 LEAK_WORDS, LEAK_SHARE = 13, 0.8
+#: Words that edits may add to or take from a passage.
+EDITED_WORDS = 10
 
 #: Placeholders are digits: all digits of the text itself are replaced by them.
 NUMBER, NAME, UNIT = "0", "1", "2"
@@ -39,17 +43,20 @@ def template_words(text: str) -> Column:
 
 
 def _windows(words: str, values: str) -> Column:
-    """Hashes of the windows that start at each word, of the template and, where it differs, of the text itself."""
+    """Hashes of the windows that start at each word, of the template and of the text itself."""
     starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
     hashed = lambda kind, at: F.xxhash64(F.slice(kind, at, WINDOW_WORDS))
     return F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.array_distinct(F.array(hashed(words, at), hashed(values, at)))
+        F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(hashed(words, at).alias("template"), hashed(values, at).alias("written"))
     )
 
 
 def _placed_windows(texts: DataFrame, key: str, words: str, values: str, at: str) -> DataFrame:
     """One row per window hash, with the position ``at`` of its first word."""
-    return texts.select(key, F.posexplode(_windows(words, values)).alias(at, "hashes")).select(key, at, F.explode("hashes").alias("window"))
+    placed = texts.select(key, F.posexplode(_windows(words, values)).alias(at, "hashes"))
+    template, written = F.col("hashes.template"), F.col("hashes.written")
+    different = F.when(template == written, F.array(template)).otherwise(F.array(template, written))
+    return placed.select(key, at, F.explode(different).alias("window"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -82,10 +89,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = spans.join(items, "item_id").select(
         "doc_id",
         "item_id",
+        "shift",
         F.size("item").alias("item_words"),
         F.transform(
             "item",
             lambda word, at: F.struct(
+                at.alias("at"),
                 (F.get("item_values", at) == F.get("values", F.col("shift") + at)).alias("literal"),
                 (word.rlike("^[0-9]") & (word == F.get("words", F.col("shift") + at))).alias("slot"),
                 F.get("item_values", at).alias("asked"),
@@ -96,16 +105,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.filter("places", lambda p: p["slot"])
     asked = F.size(F.array_distinct(F.transform(slots, lambda p: p["asked"])))
     replaced = F.size(F.array_distinct(F.transform(slots, lambda p: F.struct(p["asked"], p["given"]))))
+    positions = lambda kept: F.transform(F.filter("places", kept), lambda p: p["at"])
     matched = compared.select(
-        "doc_id", "item_id", "item_words", (asked == replaced).alias("consistent"), F.posexplode("places").alias("at", "place")
-    ).where("place.literal or (consistent and place.slot)")
+        "doc_id",
+        "item_id",
+        "item_words",
+        "shift",
+        positions(lambda p: p["literal"]).alias("literal"),
+        positions(lambda p: p["literal"] | (p["slot"] & (asked == replaced))).alias("matched"),
+    )
+    passage = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(0, EDITED_WORDS)
+    words = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places).over(passage))))
     needed = F.least(F.lit(LEAK_WORDS), F.ceil(F.col("item_words") * LEAK_SHARE))
     return (
-        matched.groupBy("doc_id", "item_id", "item_words")
-        .agg(
-            F.size(F.collect_set(F.when(F.col("place.literal"), F.col("at")))).alias("literal"),
-            F.size(F.collect_set("at")).alias("matched_words"),
-        )
+        matched.select("doc_id", "item_id", "item_words", words("literal").alias("literal"), words("matched").alias("matched_words"))
         .where((F.col("matched_words") >= needed) & (2 * F.col("literal") >= needed))
+        .groupBy("doc_id", "item_id", "item_words")
+        .agg(F.max("matched_words").alias("matched_words"))
         .select("doc_id", "item_id", "matched_words", "item_words")
     )
