@@ -11,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhouse.llm.centroids import cluster_report, cluster_vectors
 from trailhouse.llm.decontaminate import benchmark_leaks
 from trailhouse.llm.hilbert_shards import assign_shards, number_code, text_code
+from trailhouse.llm.infill import fill_in_middle, restored_text
 from trailhouse.llm.near_dedup import near_duplicates
+from trailhouse.llm.page_text import extract_main_text
 from trailhouse.llm.pieces import encode_documents
 from trailhouse.llm.quality_classifier import quality_scores
 from trailhouse.llm.quality_rules import quality_verdicts
@@ -105,3 +108,28 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of possible secrets in every document."""
     return secret_digests(read_input(spark, data_dir, "documents"))
+
+
+def document_infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two lines for fill-in-the-middle training, with digests of the example and of the text read back."""
+    examples = fill_in_middle(read_input(spark, data_dir, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding after five rounds with 40 centroids."""
+    return cluster_report(*cluster_vectors(read_input(spark, data_dir, "embeddings")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return extract_main_text(read_input(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
