@@ -7,6 +7,8 @@ Each takes a ``SparkSession`` and a folder holding ``documents``, ``labels``,
 from __future__ import annotations
 
 import os
+from functools import cache
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +39,18 @@ URL_RULES = [
 ]
 
 
+@cache
+def _own_key() -> str:
+    return token_hex(32)
+
+
 def surrogate_key() -> str:
-    """The secret behind the surrogates; set SURROGATE_KEY to keep them stable and private."""
-    return os.environ.get("SURROGATE_KEY", "unset")
+    """The secret behind the surrogates.
+
+    Set SURROGATE_KEY to get the same surrogates in every run. Without it, each
+    session draws a secret of its own, so nobody can test guesses against the output.
+    """
+    return os.environ.get("SURROGATE_KEY") or _own_key()
 
 
 def piece_model() -> str:
