@@ -23,6 +23,8 @@ WINDOW_WORDS = 5
 LEAK_WORDS, LEAK_SHARE = 13, 0.8
 #: Words that edits may add to or take from a passage.
 EDITED_WORDS = 10
+#: Words of a document that are stored in one row while questions are compared with it.
+BLOCK_WORDS = 256
 
 #: Placeholders are digits: all digits of the text itself are replaced by them.
 NUMBER, NAME, UNIT = "0", "1", "2"
@@ -43,8 +45,11 @@ def template_words(text: str) -> Column:
 
 
 def _windows(words: str, values: str) -> Column:
-    """Hashes of the windows that start at each word, of the template and of the text itself."""
-    starts = F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1))
+    """Hashes of the windows that start at each word, of the template and of the text itself.
+
+    A text shorter than a window is one window, so it only meets texts of the same words.
+    """
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(1))))
     hashed = lambda kind, at: F.xxhash64(F.slice(kind, at, WINDOW_WORDS))
     return F.transform(
         F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(hashed(words, at).alias("template"), hashed(values, at).alias("written"))
@@ -65,8 +70,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, ``matched_words`` and
     ``item_words``, one row per pair. Each word of a question counts once,
-    however often the document repeats it. Null or empty texts match nothing, and
-    questions of fewer than five words are too short to be recognised.
+    however often the document repeats it. Null or empty texts match nothing.
+    Questions of fewer than five words are compared whole: they leak where they
+    are all that a document says.
     """
     items = stored(
         benchmark.where("text is not null")
@@ -81,12 +87,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     aligned = stored(hits.select("doc_id", "item_id", shift).distinct(), "alignments")
 
-    by_doc = aligned.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("hits"))
-    found = texts.join(by_doc, "doc_id").select(
-        "doc_id", template_words("text").alias("words"), plain_words("text").alias("values"), "hits"
+    # Ids alone decide which texts are read again, so whole texts are not shuffled while these ids are few.
+    hit = stored(aligned.select("doc_id").distinct(), "hit-documents")
+    found = texts.join(hit, "doc_id", "left_semi").distinct()
+    found = found.select("doc_id", template_words("text").alias("words"), plain_words("text").alias("values"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+    cut = lambda words, at: F.slice(words, at + 1, BLOCK_WORDS)
+    block = lambda at: F.struct(at.alias("start"), cut(F.col("words"), at).alias("words"), cut(F.col("values"), at).alias("values"))
+    blocks = stored(found.select("doc_id", F.inline(F.transform(starts, block))), "document-blocks")
+
+    sized = aligned.join(items.select("item_id", F.size("item").alias("item_words")).distinct(), "item_id")
+    block_of = lambda at: F.floor(F.greatest(at, F.lit(0)) / BLOCK_WORDS).cast("int") * BLOCK_WORDS
+    reached = F.sequence(block_of(F.col("shift")), block_of(F.col("shift") + F.col("item_words") - 1), F.lit(BLOCK_WORDS))
+    stretches = (
+        sized.select("doc_id", "item_id", "shift", F.explode(reached).alias("start"))
+        .distinct()
+        .join(blocks, ["doc_id", "start"])
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "words", "values"))).alias("parts"))
+        .select(
+            "doc_id",
+            "item_id",
+            "shift",
+            (F.col("shift") - F.get("parts.start", F.lit(0))).alias("first"),
+            F.flatten("parts.words").alias("words"),
+            F.flatten("parts.values").alias("values"),
+        )
     )
-    spans = found.select("doc_id", "words", "values", F.explode("hits").alias("hit")).select("doc_id", "words", "values", "hit.*")
-    compared = spans.join(items, "item_id").select(
+    given = lambda words, at: F.get(words, F.col("first") + at)
+    compared = stretches.join(items, "item_id").select(
         "doc_id",
         "item_id",
         "shift",
@@ -95,10 +124,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "item",
             lambda word, at: F.struct(
                 at.alias("at"),
-                (F.get("item_values", at) == F.get("values", F.col("shift") + at)).alias("literal"),
-                (word.rlike("^[0-9]") & (word == F.get("words", F.col("shift") + at))).alias("slot"),
+                (F.get("item_values", at) == given("values", at)).alias("literal"),
+                (word.rlike("^[0-9]") & (word == given("words", at))).alias("slot"),
                 F.get("item_values", at).alias("asked"),
-                F.get("values", F.col("shift") + at).alias("given"),
+                given("values", at).alias("given"),
             ),
         ).alias("places"),
     )
