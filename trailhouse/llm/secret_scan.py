@@ -5,10 +5,14 @@ Shannon entropy is updated from the counts of the character that enters and
 the one that leaves. A string whose best window reaches the limit of its
 character class is reported. What a fixed or an allowed pattern explains is
 cut out of a string first, and the pieces left are judged one by one.
+
+Texts are read in stretches that end where no pattern can go on, so the work
+grows with the length of a text and not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +36,14 @@ ALLOWED = (
     rf"|(?:0123456789)?abcdefghijkl{ALPHABET_END}|0123456789abc?d?e?f?g?h?i?j?k?l?{ALPHABET_END}|1234567890"
 )
 
+#: What a stretch must hold for any pattern to match; an assigned value has no fixed length.
+ANY_SECRET = rf"{CANDIDATE}|{ACCESS_KEY}|{HEX_STRING}|[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{{{ASSIGNED_CHARS}}}"
+#: Places that no match reaches across: line ends, and spaces that don't belong to an assignment.
+BREAK = r"(?:\n|(?<![\x20:=])\x20(?![\x20:=])|\z)"
+#: Characters of a stretch, where the text has such a place.
+STRETCH_CHARS = 1000
+STRETCH = rf"(?s).{{0,{STRETCH_CHARS}}}{BREAK}|.+?{BREAK}"
+
 
 def _placed(text: Column, pattern: str, kind: int, valid: Column | None = None) -> Column:
     """Matches of ``pattern`` as structs of start, kind, end and text, in code points from 0."""
@@ -102,6 +114,28 @@ def _pieces(span: Column, cuts: Column) -> Column:
     return F.transform(bounds, lambda b: piece(b["start"], b["end"]))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _spans(text: Column) -> Column:
+    """Spans of possible secrets in one stretch, by start and kind."""
+    assigned = _placed(text, ASSIGNMENT, 0, F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2)))
+    known = F.concat(
+        F.filter(assigned, lambda s: F.length(s["value"]) >= ASSIGNED_CHARS), _placed(text, ACCESS_KEY, 1), _placed(text, HEX_STRING, 2)
+    )
+
+    def judged(own: Column) -> Column:
+        cuts = F.array_sort(F.concat(own, _placed(text, ALLOWED, 4)))
+        left = _once(cuts, lambda cut: F.flatten(F.transform(_placed(text, CANDIDATE, 3), lambda c: _pieces(c, cut))))
+        found = F.transform(own, lambda s: s.dropFields("value"))
+        random = F.when(text.rlike(CANDIDATE), F.filter(left, lambda s: looks_random(s["text"]))).otherwise(F.slice(found, 1, 0))
+        return F.array_sort(F.concat(found, random))
+
+    return _once(known, judged)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Spans of possible secrets in every document.
 
@@ -111,22 +145,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     are code points. Of random-looking strings, the parts found by a pattern are
     not reported again.
     """
-    text = F.coalesce("text", F.lit(""))
-    assigned = _placed(text, ASSIGNMENT, 0, F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2)))
-    scanned = docs.select(
-        "doc_id",
-        F.concat(
-            F.filter(assigned, lambda s: F.length(s["value"]) >= ASSIGNED_CHARS), _placed(text, ACCESS_KEY, 1), _placed(text, HEX_STRING, 2)
-        ).alias("known"),
-        _placed(text, CANDIDATE, 3).alias("candidates"),
-        F.when(text.rlike(CANDIDATE), _placed(text, ALLOWED, 4)).alias("allowed"),
-    )
-    cuts = F.array_sort(F.concat("known", "allowed"))
-    cut = scanned.select("doc_id", "known", "candidates", F.when(F.size("candidates") > 0, cuts).alias("cuts"))
-    left = cut.select("doc_id", "known", F.flatten(F.transform("candidates", lambda c: _pieces(c, F.col("cuts")))).alias("pieces"))
-    known = F.transform("known", lambda s: s.dropFields("value"))
-    random = F.filter("pieces", lambda s: looks_random(s["text"]))
-    return left.select("doc_id", F.array_sort(F.concat(known, random)).alias("spans"))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,text:string>>")
+
+    def placed(stretches: Column, sizes: Column) -> Column:
+        before = lambda k: F.aggregate(F.slice(sizes, 1, k), F.lit(0), lambda total, size: total + size)
+        moved = lambda spans, by: F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+        found = lambda text, k: F.when(text.rlike(ANY_SECRET), _once(before(k), lambda by: moved(_spans(text), by))).otherwise(none)
+        return F.flatten(F.transform(stretches, found))
+
+    stretches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(STRETCH), F.lit(0))
+    spans = _once(stretches, lambda own: _once(F.transform(own, F.length), lambda sizes: placed(own, sizes)))
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def secret_digests(docs: DataFrame) -> DataFrame:
