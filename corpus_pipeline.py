@@ -4,6 +4,12 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
 keeps, with the columns of ``docs``; the last returns token ids. ``run`` writes
 every stage's result under the shared checkpoint folder and reads it back, so
 a lost executor never costs more than the current stage.
+
+A stage that drops documents stores the ids of those it drops, the smaller
+part, and reads the texts once more without them. Texts that are null or empty
+have no words and are dropped by the quality rules; an empty table gives an
+empty result at every stage. Ids are unique; documents with a null id pass the
+filters, since no decision can name them.
 """
 
 from __future__ import annotations
@@ -23,8 +29,8 @@ from trailhouse.sources.tables import read_input
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = quality_verdicts(docs, read_input(spark, data_dir, "labels"))
-    return docs.join(stored(verdicts.where("kept").select("doc_id"), "kept"), "doc_id", "left_semi")
+    dropped = quality_verdicts(docs, read_input(spark, data_dir, "labels")).where(~F.col("kept")).select("doc_id")
+    return docs.join(stored(dropped, "low-quality"), "doc_id", "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
