@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators import analytics, clean, profile, star, validate
+from trailhouse.operators import analytics, clean, landing, people, profile, star, validate
 from trailhouse.plans.gold import current_gold, gold_refresh, table_counts
 from trailhouse.plans.layers import current_silver, new_version
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
@@ -448,3 +448,37 @@ def gold_reconciliation_report(spark, data_dir):
         g["mart_time_events"],
     )
 
+
+# ---------------------------------------------------------------- people and landed files
+
+
+def dashboard_cube(spark, data_dir):
+    return analytics.dashboard_cube(silver(spark, data_dir))
+
+
+def athlete_history(spark, data_dir):
+    return people.athlete_history(bronze(spark, data_dir))
+
+
+def race_placements(spark, data_dir):
+    return people.race_placements(bronze(spark, data_dir))
+
+
+def course_record_progression(spark, data_dir):
+    return people.course_record_progression(bronze(spark, data_dir))
+
+
+def runner_retention(spark, data_dir):
+    return people.runner_retention(bronze(spark, data_dir))
+
+
+def profile_people(spark, data_dir):
+    return people.profile_people(bronze(spark, data_dir))
+
+
+def event_class_finishers(spark, data_dir):
+    return landing.event_class_finishers(bronze(spark, data_dir))
+
+
+def late_landed_results(spark, data_dir):
+    return landing.late_landed_results(bronze(spark, data_dir), read_input(spark, data_dir, "landing_files"))

@@ -251,3 +251,27 @@ def filter_results(
     if years is not None:
         conds.append(F.col("year_of_event").isin(list(years)))
     return mart.filter(reduce(lambda a, b: a & b, conds)) if conds else mart
+
+
+CUBE_FILTERS = ["event_year", "event_type", "athlete_country", "athlete_gender"]
+
+
+def dashboard_cube(silver: DataFrame) -> DataFrame:
+    """The dashboard's figures for every combination of its filters.
+
+    Distinct events and athletes can't be added up, so each set of filters is
+    counted on its own. ``filtered_by`` names the filters of a row; the total
+    over everything has one row even without results.
+    """
+    dated = silver.select(F.year("event_date").alias("event_year"), *CUBE_FILTERS[1:], "event_id", "athlete_id")
+    filtered_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_FILTERS])
+    cube = dated.cube(*CUBE_FILTERS).agg(
+        filtered_by.alias("filtered_by"),
+        F.count(F.lit(1)).alias("total_results"),
+        F.count_distinct("event_id").alias("unique_events"),
+        F.count_distinct("athlete_id").alias("athlete_profiles"),
+        F.count_distinct("athlete_country").alias("countries"),
+    )
+    total = dashboard_kpis(silver).withColumn("filtered_by", F.lit(""))
+    columns = ["filtered_by", *CUBE_FILTERS, "total_results", "unique_events", "athlete_profiles", "countries"]
+    return cube.where("filtered_by != ''").select(*columns).unionByName(total, allowMissingColumns=True)
