@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,14 +39,4 @@ def event_country(name: Column) -> Column:
 
 def snake_case(name: str) -> str:
     """Column name stripped and lower-cased, ``/`` and whitespace runs as ``_``."""
-    out = []
-    pending_space = False
-    for ch in name.strip().casefold():
-        if ch.isspace():
-            pending_space = True
-            continue
-        if pending_space:
-            out.append("_")
-            pending_space = False
-        out.append("_" if ch == "/" else ch)
-    return "".join(out)
+    return re.sub(r"\s+", "_", name.strip().casefold().replace("/", "_"))

@@ -3,9 +3,9 @@
 Each job takes a ``SparkSession`` and a folder holding the input tables as
 ``<name>.parquet`` (``race_results``, ``landed_lines``, ``landing_files``) and
 returns a lazy DataFrame with the job's answer. Analytics over silver or gold
-read those layers as stored tables, built once per input state under the
-session's shared checkpoint folder; jobs whose point is to store tables
-(streams, refreshes) write fresh ones there and return what was stored.
+read those layers as named tables (``silver.silver_results``, ``gold.*``), which
+are built anew when the input has changed. The names hold one folder's data at
+a time, so run a report before asking for one over another folder.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, landing, people, profile, star, validate
-from trailhouse.plans.gold import current_gold, gold_refresh, table_counts
-from trailhouse.plans.layers import current_silver, new_version
+from trailhouse.plans.gold import current_gold, current_silver, gold_refresh, rebuilt
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
-from trailhouse.sources.tables import input_path, materialize, new_run_dir, read_input, read_table, stream_location
+from trailhouse.sources.tables import input_path, new_run_dir, read_input, read_table, stream_location
 from trailhouse.streaming.silver import update_silver
 
 
@@ -38,24 +37,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five gold tables of the current silver."""
-    return current_gold(spark, *current_silver(spark, input_path(data_dir, "race_results")))
-
-
-def rebuilt(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Write one gold table anew and return what was written.
-
-    Dimensions and fact are built from silver, marts from the stored three.
-    """
-    rows, version = current_silver(spark, input_path(data_dir, "race_results"))
-    build = getattr(star, name)
-    if name.startswith("mart_"):
-        tables = current_gold(spark, rows, version)
-        table = build(tables["fct_results"], tables["dim_event"], tables["dim_athlete"])
-    else:
-        table = build(rows)
-    path = f"{new_version(f'{version}/rebuilt')}/{name}"
-    materialize(table, path)
-    return read_table(spark, path)
+    return current_gold(spark, input_path(data_dir, "race_results"))
 
 
 def _gold(spark: SparkSession, data_dir: str):
@@ -236,7 +218,7 @@ def filter_results(spark, data_dir):
 
 
 def dim_event(spark, data_dir):
-    return rebuilt(spark, data_dir, "dim_event")
+    return rebuilt(spark, input_path(data_dir, "race_results"), "dim_event")
 
 
 def dim_event_per_class(spark, data_dir):
@@ -244,25 +226,28 @@ def dim_event_per_class(spark, data_dir):
 
 
 def dim_athlete(spark, data_dir):
-    return rebuilt(spark, data_dir, "dim_athlete")
+    return rebuilt(spark, input_path(data_dir, "race_results"), "dim_athlete")
+
+
+def dim_person(spark, data_dir):
+    return rebuilt(spark, input_path(data_dir, "race_results"), "dim_person")
 
 
 def fct_results(spark, data_dir):
-    return rebuilt(spark, data_dir, "fct_results")
+    return rebuilt(spark, input_path(data_dir, "race_results"), "fct_results")
 
 
 def mart_distance_events(spark, data_dir):
-    return rebuilt(spark, data_dir, "mart_distance_events")
+    return rebuilt(spark, input_path(data_dir, "race_results"), "mart_distance_events")
 
 
 def mart_time_events(spark, data_dir):
-    return rebuilt(spark, data_dir, "mart_time_events")
+    return rebuilt(spark, input_path(data_dir, "race_results"), "mart_time_events")
 
 
 def gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five gold tables from silver and count their rows."""
-    rows, version = current_silver(spark, input_path(data_dir, "race_results"))
-    return table_counts(spark, gold_refresh(spark, rows, f"{version}/refreshed"))
+    return gold_refresh(*current_silver(spark, input_path(data_dir, "race_results")))
 
 
 # ---------------------------------------------------------------- profiling

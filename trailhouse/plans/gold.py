@@ -1,56 +1,58 @@
-"""Gold refresh: rebuild the star schema and both marts from silver."""
+"""Stored silver and gold: cleaned once, read by every report, and rebuilt by name."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators import star
-from trailhouse.plans.layers import finish_version, new_version, newest_version
-from trailhouse.sources.tables import materialize, read_table, table_path
+from trailhouse.operators import people, star
+from trailhouse.operators.clean import silver_results
+from trailhouse.sources.catalog import input_state, is_built_from, publish, row_counts
 
+SILVER = "silver.silver_results"
 GOLD_TABLES = ["dim_event", "dim_athlete", "fct_results", "mart_distance_events", "mart_time_events"]
 
 
-def table_counts(spark: SparkSession, tables: dict[str, str], schemas: dict | None = None) -> DataFrame:
-    """``table_name, row_count`` for stored tables, counted from their files."""
-    schemas = schemas or {}
-    parts = [
-        read_table(spark, path, schemas.get(name)).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, path in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def gold_refresh(spark: SparkSession, silver: DataFrame, gold_dir: str) -> dict[str, str]:
-    """Build the dimensions and the fact from silver, then both marts from those.
-
-    Each refresh writes a new version of all five tables,
-    ``<gold_dir>/<version>/<table>``, and returns table name to path; point
-    readers at the new paths once it returns. Earlier versions stay until you
-    expire them, so running readers never lose their files.
-    """
-    version = new_version(gold_dir.rstrip("/"))
-    paths = {name: table_path(version, name) for name in GOLD_TABLES}
-    stored = lambda name: read_table(spark, paths[name])
-    materialize(star.dim_event(silver), paths["dim_event"])
-    materialize(star.dim_athlete(silver), paths["dim_athlete"])
-    materialize(star.fct_results(silver), paths["fct_results"])
-    base = [stored(name) for name in ("fct_results", "dim_event", "dim_athlete")]
-    materialize(star.mart_distance_events(*base), paths["mart_distance_events"])
-    materialize(star.mart_time_events(*base), paths["mart_time_events"])
-    return paths
-
-
-def current_gold(spark: SparkSession, silver: DataFrame, silver_version: str) -> dict[str, DataFrame]:
-    """The five gold tables of one silver version, built when it has none yet."""
-    folder = f"{silver_version}/gold"
-    newest = newest_version(spark, folder)
-    if newest is None:
-        newest = gold_refresh(spark, silver, folder)[GOLD_TABLES[0]].rsplit("/", 1)[0]
-        finish_version(spark, newest, {(silver_version, 0, 0)})
-    return {name: read_table(spark, table_path(newest, name)) for name in GOLD_TABLES}
+def rebuild_gold_table(silver: DataFrame, name: str, built_from: str = "") -> DataFrame:
+    """Replace one gold table. Marts read the stored dimensions and fact."""
+    build, table = getattr(star, name), silver.sparkSession.table
+    if name.startswith("mart_"):
+        rows = build(table("gold.fct_results"), table("gold.dim_event"), table("gold.dim_athlete"))
+    else:
+        rows = build(silver)
+    return publish(rows, f"gold.{name}", built_from)
+
+
+def gold_refresh(silver: DataFrame, built_from: str = "") -> DataFrame:
+    """Replace the dimensions and the fact from silver, then both marts from those; count their rows."""
+    for name in GOLD_TABLES:
+        rebuild_gold_table(silver, name, built_from)
+    counts = row_counts(silver.sparkSession, [f"gold.{name}" for name in GOLD_TABLES])
+    return counts.select(F.split_part("table", F.lit("."), F.lit(2)).alias("table_name"), "row_count")
+
+
+def current_silver(spark: SparkSession, source: str) -> tuple[DataFrame, str]:
+    """Silver over the results at ``source`` and the state of the input, cleaned anew only when that changed."""
+    state = input_state(spark, source)
+    if not is_built_from(spark, SILVER, state):
+        publish(silver_results(spark.read.parquet(source)), SILVER, state)
+    return spark.table(SILVER), state
+
+
+def current_gold(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The five gold tables over the results at ``source``; those of another state are replaced."""
+    silver, state = current_silver(spark, source)
+    for name in GOLD_TABLES:
+        if not is_built_from(spark, f"gold.{name}", state):
+            rebuild_gold_table(silver, name, state)
+    return {name: spark.table(f"gold.{name}") for name in GOLD_TABLES}
+
+
+def rebuilt(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Replace one gold table from the current silver and return what was stored."""
+    if name == "dim_person":
+        return publish(people.dim_person(spark.read.parquet(source)), "gold.dim_person", input_state(spark, source))
+    if name.startswith("mart_"):
+        current_gold(spark, source)
+    silver, state = current_silver(spark, source)
+    return rebuild_gold_table(silver, name, state)
