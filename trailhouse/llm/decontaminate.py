@@ -40,25 +40,23 @@ def plain_words(text: str | Column) -> Column:
 def template_words(text: str) -> Column:
     """The same words with numbers, units after numbers and names inside sentences as placeholders."""
     numbers = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<=0 ?)(?:{UNITS})\b", UNIT)
-    return plain_words(F.regexp_replace(units, r"(?<=[\p{L}0-9,;] )\p{Lu}\p{Ll}+", NAME))
+    units = F.regexp_replace(numbers, rf"(?i)({NUMBER} ?)(?:{UNITS})\b", f"$1{UNIT}")
+    # The capital comes before the look behind it, so that few places need the look.
+    return plain_words(F.regexp_replace(units, r"\p{Lu}(?<=[\p{L}0-9,;] .)\p{Ll}+", NAME))
 
 
-def _windows(words: str, values: str) -> Column:
-    """Hashes of the windows that start at each word, of the template and of the text itself.
+def _placed_windows(texts: DataFrame, key: str, words: str, values: str, at: str) -> DataFrame:
+    """One row per window hash of the template and of the text itself, with the position ``at`` of its first word.
 
-    A text shorter than a window is one window, so it only meets texts of the same words.
+    Words are hashed once each, and windows from those hashes. A text shorter
+    than a window is one window, so it only meets texts of the same words.
     """
+    hashed = texts.select(key, *[F.transform(c, lambda word: F.xxhash64(word)).alias(c) for c in (words, values)])
     starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(1))))
-    hashed = lambda kind, at: F.xxhash64(F.slice(kind, at, WINDOW_WORDS))
-    return F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(hashed(words, at).alias("template"), hashed(values, at).alias("written"))
-    )
-
-
-def _placed_windows(texts: DataFrame, key: str, words: str, values: str, at: str) -> DataFrame:
-    """One row per window hash, with the position ``at`` of its first word."""
-    placed = texts.select(key, F.posexplode(_windows(words, values)).alias(at, "hashes"))
+    starts = F.coalesce(starts, F.array().cast("array<int>"))
+    windows = lambda kind: F.transform(starts, lambda first: F.xxhash64(F.slice(kind, first, WINDOW_WORDS)))
+    both = hashed.select(key, windows(words).alias("template"), windows(values).alias("written"))
+    placed = both.select(key, F.posexplode(F.arrays_zip("template", "written")).alias(at, "hashes"))
     template, written = F.col("hashes.template"), F.col("hashes.written")
     different = F.when(template == written, F.array(template)).otherwise(F.array(template, written))
     return placed.select(key, at, F.explode(different).alias("window"))
