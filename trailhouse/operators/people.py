@@ -132,12 +132,17 @@ def runner_retention(bronze: DataFrame) -> DataFrame:
 def profile_people(bronze: DataFrame) -> DataFrame:
     """People and results behind each profile key, and the results in which silver merges several people."""
     seen = valid_results(bronze).select("athlete_id", "result_id", "athlete_number").distinct()
-    people = seen.groupBy("athlete_id").agg(F.count_distinct("athlete_number").alias("people"))
-    per_result = seen.groupBy("athlete_id", "result_id").agg(F.count("athlete_number").alias("sharing"))
-    results = per_result.groupBy("athlete_id").agg(
-        F.count("*").alias("results"), F.count_if(F.col("sharing") > 1).alias("merged_results")
+    # After the distinct, a result has one row per person, so this window holds few rows.
+    sharing = F.count("athlete_number").over(Window.partitionBy("athlete_id", "result_id"))
+    return (
+        seen.withColumn("sharing", sharing)
+        .groupBy("athlete_id")
+        .agg(
+            F.count_distinct("athlete_number").alias("people"),
+            F.count_distinct("result_id").alias("results"),
+            F.count_distinct(F.when(F.col("sharing") > 1, F.col("result_id"))).alias("merged_results"),
+        )
     )
-    return people.join(results, "athlete_id")
 
 
 def dim_person(bronze: DataFrame) -> DataFrame:
