@@ -38,6 +38,14 @@ def full_start_date(dates: Column) -> Column:
     return _strict_date(rebuilt)
 
 
+def full_end_date(dates: Column) -> Column:
+    """Last day of a plain date or range; all forms end with it as ``dd.MM.yyyy``. NULL for other texts."""
+    known = F.lit(False)
+    for pattern, _ in patterns.FULL_DATE_FORMS:
+        known = known | dates.rlike(pattern)
+    return F.when(known, _strict_date(F.right(dates, F.lit(len(DATE_FORMAT)))))
+
+
 def legacy_start_date(dates: Column) -> Column:
     """Archived rule: delete a dash and everything up to the next point."""
     return _strict_date(F.regexp_replace(dates, patterns.LEGACY_RANGE_END, ""))

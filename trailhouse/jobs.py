@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators import analytics, clean, landing, people, profile, star, validate
+from trailhouse.operators import analytics, clean, events, landing, people, profile, star, validate
 from trailhouse.plans.gold import current_gold, current_silver, gold_refresh, rebuilt
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
@@ -467,3 +467,18 @@ def event_class_finishers(spark, data_dir):
 
 def late_landed_results(spark, data_dir):
     return landing.late_landed_results(bronze(spark, data_dir), read_input(spark, data_dir, "landing_files"))
+
+
+# ---------------------------------------------------------------- how events relate
+
+
+def calendar_clashes(spark, data_dir):
+    return events.calendar_clashes(bronze(spark, data_dir))
+
+
+def event_affinity(spark, data_dir):
+    return events.event_affinity(bronze(spark, data_dir))
+
+
+def course_speed_factors(spark, data_dir):
+    return events.course_speed_factors(bronze(spark, data_dir))

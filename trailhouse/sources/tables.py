@@ -73,6 +73,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared work folder and read from there.
+
+    For results that a job reads several times: a lost executor costs a
+    reread, not the work before.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    materialize(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def local_path(path: str) -> str:
     """Filesystem path of a ``file:`` URI, for local-only helpers."""
     return path[len("file:"):] if path.startswith("file:") else path
