@@ -19,6 +19,7 @@ from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
 from trailhouse.sources.tables import input_path, new_run_dir, read_input, read_table, stream_location
+from trailhouse.streaming import validated
 from trailhouse.streaming.silver import update_silver
 
 
@@ -482,3 +483,11 @@ def event_affinity(spark, data_dir):
 
 def course_speed_factors(spark, data_dir):
     return events.course_speed_factors(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checked ingestion
+
+
+def validated_ingest(spark, data_dir):
+    """Defective records among the landed lines; the sound ones are loaded into a new warehouse's bronze table."""
+    return validated.validated_ingest(spark, input_path(data_dir, "landed_lines"), new_run_dir(spark, "validated-ingest"))

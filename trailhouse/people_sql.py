@@ -81,3 +81,16 @@ SELECT concat_ws(',', CASE WHEN grouping(event_year) = 0 THEN 'event_year' END,
   event_year, event_type, athlete_country, athlete_gender, count(*) AS total_results, count(DISTINCT event_id) AS unique_events,
   count(DISTINCT athlete_id) AS athlete_profiles, count(DISTINCT athlete_country) AS countries
 FROM silver GROUP BY CUBE (event_year, event_type, athlete_country, athlete_gender)"""
+
+LATEST_PERFORMANCES = f"""WITH reported AS (
+  SELECT athlete_number, event_name, event_date, event_distance_length, athlete_performance, athlete_average_speed, source_file, modified_at
+  FROM ({VALID}) AS valid LEFT JOIN landing_files ON file_name = source_file WHERE athlete_number IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY athlete_number, event_name, event_date, event_distance_length
+      ORDER BY modified_at DESC NULLS LAST, source_file DESC, athlete_average_speed DESC, athlete_performance) AS k FROM reported
+), counted AS (
+  SELECT athlete_number, event_name, event_date, event_distance_length, count(DISTINCT athlete_performance) AS versions FROM reported GROUP BY ALL
+)
+SELECT p.athlete_number, p.event_name, p.event_date, p.event_distance_length, athlete_performance, athlete_average_speed, source_file, versions
+FROM placed AS p JOIN counted AS c ON p.athlete_number = c.athlete_number AND p.event_name IS NOT DISTINCT FROM c.event_name
+  AND p.event_date = c.event_date AND p.event_distance_length = c.event_distance_length WHERE k = 1"""
