@@ -104,6 +104,13 @@ def assign_shards(rows: DataFrame, key: str, dimensions: dict[str, Column], n_sh
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order, for readers that prune by file statistics."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write one folder per shard, for readers that skip files by their statistics.
+
+    Each file holds up to ``rows_per_file`` rows that follow each other along
+    the curve, so a large shard is written by many tasks. Tables without rows
+    give a folder without shards.
+    """
+    stretch = F.expr(f"slot div {rows_per_file}")
+    ordered = sharded.repartition("shard", stretch).sortWithinPartitions("shard", "slot")
+    ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
