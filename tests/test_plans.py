@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from trailhouse import jobs
-from trailhouse.operators import clean, star
+from trailhouse.operators import clean, landing, people, star
+from trailhouse.plans import corrections, gold
+from trailhouse.schemas import BRONZE_SCHEMA
 
 
 def plan_text(df) -> str:
@@ -38,3 +40,18 @@ def test_profile_reads_only_needed_columns(spark, sf_small):
 def test_dedup_aggregates_partially_before_shuffle(spark, sf_small):
     plan = plan_text(clean.silver_results(jobs.bronze(spark, sf_small)))
     assert "partial_min" in plan
+
+
+def before_first_shuffle(df) -> str:
+    """The part of the plan that runs before rows first change tasks; plans list it last."""
+    plan = plan_text(df)
+    return plan[plan.rindex("Exchange hashpartitioning") :].split("\n", 1)[1]
+
+
+def test_silver_rows_travel_without_keys(spark, sf_small):
+    assert "sha2(" not in before_first_shuffle(clean.silver_results(jobs.bronze(spark, sf_small)))
+
+
+def test_silver_stream_keeps_binary_keys(spark, tmp_path):
+    stream = clean.silver_results(spark.readStream.schema(BRONZE_SCHEMA).parquet(str(tmp_path)))
+    assert "Deduplicate [_result" in stream._jdf.queryExecution().analyzed().toString()
