@@ -55,3 +55,7 @@ def test_silver_rows_travel_without_keys(spark, sf_small):
 def test_silver_stream_keeps_binary_keys(spark, tmp_path):
     stream = clean.silver_results(spark.readStream.schema(BRONZE_SCHEMA).parquet(str(tmp_path)))
     assert "Deduplicate [_result" in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_stored_tables_compress_keys(spark, sf_small):
+    assert all(f.endswith(".zstd.parquet") for f in jobs.gold(spark, sf_small)["fct_results"].inputFiles())
