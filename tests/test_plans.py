@@ -59,3 +59,12 @@ def test_silver_stream_keeps_binary_keys(spark, tmp_path):
 
 def test_stored_tables_compress_keys(spark, sf_small):
     assert all(f.endswith(".zstd.parquet") for f in jobs.gold(spark, sf_small)["fct_results"].inputFiles())
+
+
+def test_mart_is_built_once(spark, sf_small, monkeypatch):
+    built, rebuild = [], gold.rebuild_gold_table
+    monkeypatch.setattr(gold, "is_built_from", lambda spark, table, state: table == gold.SILVER)
+    monkeypatch.setattr(gold, "rebuild_gold_table", lambda silver, name, state: built.append(name) or rebuild(silver, name, state))
+    jobs.silver(spark, sf_small)
+    jobs.mart_time_events(spark, sf_small)
+    assert sorted(built) == sorted(gold.GOLD_TABLES)
