@@ -68,3 +68,7 @@ def test_mart_is_built_once(spark, sf_small, monkeypatch):
     jobs.silver(spark, sf_small)
     jobs.mart_time_events(spark, sf_small)
     assert sorted(built) == sorted(gold.GOLD_TABLES)
+
+
+def test_profiles_count_people_without_copying_rows(spark, sf_small):
+    assert "Expand" not in plan_text(people.profile_people(jobs.bronze(spark, sf_small)))

@@ -130,18 +130,29 @@ def runner_retention(bronze: DataFrame) -> DataFrame:
 
 
 def profile_people(bronze: DataFrame) -> DataFrame:
-    """People and results behind each profile key, and the results in which silver merges several people."""
-    seen = valid_results(bronze).select("athlete_id", "result_id", "athlete_number").distinct()
+    """People and results behind each profile key, and the results in which silver merges several people.
+
+    Keys travel in binary form, half as long. Each result is counted at the one
+    of its people with the largest number, so only people need a distinct count.
+    """
+    keys = [F.unhex("athlete_id").alias("profile"), F.unhex("result_id").alias("result")]
+    seen = valid_results(bronze).select(*keys, "athlete_number").repartition("result").distinct()
     # After the distinct, a result has one row per person, so this window holds few rows.
-    sharing = F.count("athlete_number").over(Window.partitionBy("athlete_id", "result_id"))
+    same = Window.partitionBy("profile", "result")
+    counted = seen.select(
+        "profile",
+        "athlete_number",
+        F.col("athlete_number").eqNullSafe(F.max("athlete_number").over(same)).alias("counts"),
+        (F.count("athlete_number").over(same) > 1).alias("merged"),
+    )
     return (
-        seen.withColumn("sharing", sharing)
-        .groupBy("athlete_id")
+        counted.groupBy("profile")
         .agg(
             F.count_distinct("athlete_number").alias("people"),
-            F.count_distinct("result_id").alias("results"),
-            F.count_distinct(F.when(F.col("sharing") > 1, F.col("result_id"))).alias("merged_results"),
+            F.count_if("counts").alias("results"),
+            F.count_if(F.col("counts") & F.col("merged")).alias("merged_results"),
         )
+        .select(F.lower(F.hex("profile")).alias("athlete_id"), "people", "results", "merged_results")
     )
 
 
