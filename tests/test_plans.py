@@ -72,3 +72,10 @@ def test_mart_is_built_once(spark, sf_small, monkeypatch):
 
 def test_profiles_count_people_without_copying_rows(spark, sf_small):
     assert "Expand" not in plan_text(people.profile_people(jobs.bronze(spark, sf_small)))
+
+
+def test_corrections_shuffle_versions_once(spark):
+    reported = spark.createDataFrame([], corrections.PERFORMANCE_SCHEMA)
+    listing = spark.createDataFrame([], "file_name string, modified_at timestamp")
+    plan = plan_text(corrections.latest_performances(reported, listing.hint("broadcast")))
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "event_name" in line]) == 1

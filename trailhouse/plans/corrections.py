@@ -36,12 +36,13 @@ def latest_performances(reported: DataFrame, listing: DataFrame) -> DataFrame:
     ``listing`` has ``file_name`` and ``modified_at``; a file that it lacks
     counts as oldest. Files of one moment are ordered by name, and within a
     file the higher speed counts, then the smaller text. The order in which
-    files were taken in plays no part.
+    files were taken in plays no part. All versions of a start are rows of one
+    race, so bringing races together once serves every later step.
     """
     landed = listing.groupBy(F.col("file_name").alias("source_file")).agg(F.max("modified_at").alias("modified_at"))
     # NULL is the smallest value inside a struct, so unlisted files come last.
     latest = F.max(F.struct("modified_at", "source_file", "athlete_average_speed")).alias("latest")
-    versions = reported.distinct().join(landed, "source_file", "left").groupBy(*START, "athlete_performance").agg(latest)
+    versions = reported.repartition(*RACE).distinct().join(landed, "source_file", "left").groupBy(*START, "athlete_performance").agg(latest)
     equally_late = versions.groupBy(*START, "latest").agg(F.min("athlete_performance").alias("athlete_performance"), F.count("*").alias("versions"))
     chosen = equally_late.groupBy(*START).agg(
         F.max(F.struct("latest", "athlete_performance")).alias("chosen"), F.sum("versions").alias("versions")
