@@ -79,3 +79,7 @@ def test_corrections_shuffle_versions_once(spark):
     listing = spark.createDataFrame([], "file_name string, modified_at timestamp")
     plan = plan_text(corrections.latest_performances(reported, listing.hint("broadcast")))
     assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "event_name" in line]) == 1
+
+
+def test_placements_shuffle_results_once(spark, sf_small):
+    assert plan_text(people.race_placements(jobs.bronze(spark, sf_small))).count("Exchange") == 1

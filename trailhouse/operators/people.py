@@ -55,31 +55,18 @@ def _effort() -> Column:
 def placed_results(bronze: DataFrame) -> DataFrame:
     """Results with ``athlete_gender`` and ``effort``; of contradicting genders the smallest counts."""
     known = valid_results(bronze).where("athlete_number is not null").withColumn("effort", _effort())
-    return known.groupBy(*HISTORY_KEY, "event_type", "effort").agg(F.min("athlete_gender").alias("athlete_gender"))
+    result = [*HISTORY_KEY, "event_type", "effort"]
+    # Rows of one race share most of their text and travel small; what is counted per race then needs no other shuffle.
+    together = known.select(*result, "athlete_gender").repartition(*RACE)
+    return together.groupBy(*result).agg(F.min("athlete_gender").alias("athlete_gender"))
 
 
 def race_placements(bronze: DataFrame) -> DataFrame:
-    """Place of every result in its race, overall and within its gender; equal results share a place.
-
-    Results are first counted per race, gender and performance. The running
-    sums read those counts only, so a very large race is not sorted in one task.
-    """
-    results = placed_results(bronze)
-    counted = results.groupBy(*RACE, "effort", "athlete_gender").agg(F.count("*").alias("equal"))
-    race, same = Window.partitionBy(*RACE), Window.partitionBy(*RACE, "effort")
-    reached = F.sum("equal").over(race.orderBy("effort").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    better = F.sum("equal").over(
-        Window.partitionBy(*RACE, "athlete_gender").orderBy("effort").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    places = counted.select(
-        *[F.col(c).alias(f"_{c}") for c in (*RACE, "effort", "athlete_gender")],
-        F.sum("equal").over(race).alias("finishers"),
-        (reached - F.sum("equal").over(same) + 1).alias("place"),
-        F.when(F.col("athlete_gender").isNotNull(), F.coalesce(better, F.lit(0)) + 1).alias("gender_place"),
-    )
-    matching = [F.col(c).eqNullSafe(F.col(f"_{c}")) if c in ("event_name", "athlete_gender") else F.col(c) == F.col(f"_{c}")
-                for c in (*RACE, "effort", "athlete_gender")]
-    return results.join(places, matching).select(
+    """Place of every result in its race, overall and within its gender; equal results share a place."""
+    race = Window.partitionBy(*RACE)
+    within_gender = Window.partitionBy(*RACE, "athlete_gender").orderBy("effort")
+    gender_place = F.when(F.col("athlete_gender").isNotNull(), F.rank().over(within_gender).cast("long"))
+    return placed_results(bronze).where("effort is not null").select(
         "athlete_number",
         "event_name",
         "event_date",
@@ -87,9 +74,9 @@ def race_placements(bronze: DataFrame) -> DataFrame:
         "event_type",
         "athlete_performance",
         "athlete_gender",
-        "finishers",
-        "place",
-        "gender_place",
+        F.count("*").over(race).alias("finishers"),
+        F.rank().over(race.orderBy("effort")).cast("long").alias("place"),
+        gender_place.alias("gender_place"),
     )
 
 
