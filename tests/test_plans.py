@@ -83,3 +83,8 @@ def test_corrections_shuffle_versions_once(spark):
 
 def test_placements_shuffle_results_once(spark, sf_small):
     assert plan_text(people.race_placements(jobs.bronze(spark, sf_small))).count("Exchange") == 1
+
+
+def test_person_votes_stay_with_their_person(spark, sf_small):
+    plan = plan_text(people.dim_person(jobs.bronze(spark, sf_small)))
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "attribute" in line]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.operators.clean import apply_silver_rules, normalize_results_text, prepare_results, results_keys
-from trailhouse.schemas import BRONZE_COLUMNS
+from trailhouse.schemas import ATHLETE_ATTRIBUTES, BRONZE_COLUMNS
 
 RACE = ["event_name", "event_date", "event_distance_length"]
 HISTORY_KEY = ["athlete_number", *RACE, "athlete_performance"]
@@ -147,9 +147,13 @@ def dim_person(bronze: DataFrame) -> DataFrame:
     """One row per person, with the country, birth year and gender that most of their records have.
 
     Of equally frequent values the smallest counts. Unknown values don't count.
+    Records that describe a person alike are counted first, so that only those
+    counts are brought together per person.
     """
-    normalized = normalize_results_text(distinct_records(bronze)).withColumn("athlete_number", F.col("athlete_id"))
-    records = results_keys(normalized.where("athlete_number is not null").withColumn("event_date", F.lit(None).cast("date")))
+    normalized = normalize_results_text(distinct_records(bronze).where("athlete_id is not null"))
+    alike = normalized.groupBy(F.col("athlete_id").alias("athlete_number"), *ATHLETE_ATTRIBUTES).agg(F.count("*").alias("n"))
+    no_event = {c: F.lit(None).cast("string") for c in ("event_name", "event_date", "athlete_performance")}
+    records = results_keys(alike.repartition("athlete_number").withColumns(no_event))
     attributes = {
         "athlete_country": F.when(F.col("athlete_country") != "XXX", F.col("athlete_country")),
         "athlete_year_of_birth": F.col("athlete_year_of_birth").cast("string"),
@@ -157,13 +161,13 @@ def dim_person(bronze: DataFrame) -> DataFrame:
     }
     named = F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in attributes.items()])
     votes = (
-        records.select("athlete_number", F.inline(named)).where("value is not null")
+        records.select("athlete_number", "n", F.inline(named)).where("value is not null")
         .groupBy("athlete_number", "attribute", "value")
-        .agg((-F.count("*")).alias("rank"))
+        .agg((-F.sum("n")).alias("rank"))
     )
     winner = lambda name: F.min(F.when(F.col("attribute") == name, F.struct("rank", "value")))["value"].alias(name)
     settled = votes.groupBy("athlete_number").agg(*map(winner, attributes))
-    totals = records.groupBy("athlete_number").agg(F.count("*").alias("records"), F.count_distinct("athlete_id").alias("profiles"))
+    totals = records.groupBy("athlete_number").agg(F.sum("n").alias("records"), F.count_distinct("athlete_id").alias("profiles"))
     return totals.join(settled, "athlete_number", "left").select(
         "athlete_number",
         "athlete_country",
