@@ -88,3 +88,7 @@ def test_placements_shuffle_results_once(spark, sf_small):
 def test_person_votes_stay_with_their_person(spark, sf_small):
     plan = plan_text(people.dim_person(jobs.bronze(spark, sf_small)))
     assert not [line for line in plan.splitlines() if "Exchange" in line and "attribute" in line]
+
+
+def test_records_are_compared_where_their_edition_is(spark, sf_small):
+    assert "Aggregate" not in before_first_shuffle(landing.event_class_finishers(jobs.bronze(spark, sf_small)))

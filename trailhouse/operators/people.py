@@ -24,8 +24,12 @@ def valid_results(bronze: DataFrame) -> DataFrame:
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
-    """One row per record, however often and in whichever files it landed."""
-    return bronze.select(*RECORD).distinct()
+    """One row per record, however often and in whichever files it landed.
+
+    Records of one event edition are brought together first: they share most of
+    their text, so they travel small, and no task holds more than its editions.
+    """
+    return bronze.select(*RECORD).repartition("event_name", "event_dates").distinct()
 
 
 def athlete_history(bronze: DataFrame) -> DataFrame:
