@@ -92,3 +92,7 @@ def test_person_votes_stay_with_their_person(spark, sf_small):
 
 def test_records_are_compared_where_their_edition_is(spark, sf_small):
     assert "Aggregate" not in before_first_shuffle(landing.event_class_finishers(jobs.bronze(spark, sf_small)))
+
+
+def test_drop_reasons_count_binary_keys(spark, sf_small):
+    assert "unhex(" in plan_text(clean.drop_reasons(jobs.bronze(spark, sf_small)))
