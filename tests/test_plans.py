@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from trailhouse import jobs
-from trailhouse.operators import clean, landing, people, star
+from trailhouse.operators import analytics, clean, landing, people, star
 from trailhouse.plans import corrections, gold
 from trailhouse.schemas import BRONZE_SCHEMA
 
@@ -96,3 +96,10 @@ def test_records_are_compared_where_their_edition_is(spark, sf_small):
 
 def test_drop_reasons_count_binary_keys(spark, sf_small):
     assert "unhex(" in plan_text(clean.drop_reasons(jobs.bronze(spark, sf_small)))
+
+
+def test_cube_repeats_rows_within_their_task(spark, sf_small):
+    plan = plan_text(analytics.dashboard_cube(jobs.silver(spark, sf_small)))
+    # A key changes tasks with its filters, before there are filter sets; both keys do so twice.
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line and "key#" in line]
+    assert len(shuffled) == 4 and not [line for line in shuffled if "filter_set" in line]

@@ -10,6 +10,7 @@ aggregated rows only.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -254,6 +255,28 @@ def filter_results(
 
 
 CUBE_FILTERS = ["event_year", "event_type", "athlete_country", "athlete_gender"]
+CUBE_SETS = [names for n in range(1, len(CUBE_FILTERS) + 1) for names in combinations(CUBE_FILTERS, n)]
+
+
+def _for_each_filter_set(rows: DataFrame) -> DataFrame:
+    """Every row once per set of filters, ``filter_set`` from 1, with the filters outside the set null."""
+    others = [c for c in rows.columns if c not in CUBE_FILTERS]
+    filtered = [
+        F.struct(F.lit(k).alias("filter_set"), *[F.when(F.lit(c in names), F.col(c)).alias(c) for c in CUBE_FILTERS])
+        for k, names in enumerate(CUBE_SETS, 1)
+    ]
+    return rows.select(*others, F.inline(F.array(*filtered)))
+
+
+def _distinct_keys(dated: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct values of a key column for every combination of filters.
+
+    All combinations of one key are brought together before they are repeated
+    for each set of filters, so the repeated rows never leave their task.
+    """
+    met = dated.select(F.unhex(key).alias("key"), *CUBE_FILTERS).distinct().repartition("key")
+    once = _for_each_filter_set(met).distinct()
+    return once.groupBy("filter_set", *CUBE_FILTERS).agg(F.count("key").alias(name))
 
 
 def dashboard_cube(silver: DataFrame) -> DataFrame:
@@ -264,14 +287,19 @@ def dashboard_cube(silver: DataFrame) -> DataFrame:
     over everything has one row even without results.
     """
     dated = silver.select(F.year("event_date").alias("event_year"), *CUBE_FILTERS[1:], "event_id", "athlete_id")
-    filtered_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_FILTERS])
-    cube = dated.cube(*CUBE_FILTERS).agg(
-        filtered_by.alias("filtered_by"),
-        F.count(F.lit(1)).alias("total_results"),
-        F.count_distinct("event_id").alias("unique_events"),
-        F.count_distinct("athlete_id").alias("athlete_profiles"),
-        F.count_distinct("athlete_country").alias("countries"),
+    results = _for_each_filter_set(dated.groupBy(*CUBE_FILTERS).agg(F.count(F.lit(1)).alias("n")).withColumn("country", F.col("athlete_country")))
+    counted = [
+        results.groupBy("filter_set", *CUBE_FILTERS).agg(
+            F.sum("n").alias("total_results"), F.count_distinct("country").alias("countries")
+        ),
+        _distinct_keys(dated, "event_id", "unique_events"),
+        _distinct_keys(dated, "athlete_id", "athlete_profiles"),
+    ]
+    figures = ["total_results", "unique_events", "athlete_profiles", "countries"]
+    cube = (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
+        .groupBy("filter_set", *CUBE_FILTERS).agg(*[F.sum(c).alias(c) for c in figures])
+        .withColumn("filtered_by", F.element_at(F.array(*[F.lit(",".join(names)) for names in CUBE_SETS]), F.col("filter_set")))
     )
     total = dashboard_kpis(silver).withColumn("filtered_by", F.lit(""))
-    columns = ["filtered_by", *CUBE_FILTERS, "total_results", "unique_events", "athlete_profiles", "countries"]
-    return cube.where("filtered_by != ''").select(*columns).unionByName(total, allowMissingColumns=True)
+    return cube.select("filtered_by", *CUBE_FILTERS, *figures).unionByName(total, allowMissingColumns=True)
