@@ -103,3 +103,12 @@ def test_cube_repeats_rows_within_their_task(spark, sf_small):
     # A key changes tasks with its filters, before there are filter sets; both keys do so twice.
     shuffled = [line for line in plan.splitlines() if "Exchange" in line and "key#" in line]
     assert len(shuffled) == 4 and not [line for line in shuffled if "filter_set" in line]
+
+
+def test_silver_is_dealt_finely(spark, sf_small, monkeypatch):
+    seen, before = [], spark.conf.get(gold.INITIAL_PARTITIONS, None)
+    monkeypatch.setattr(gold, "is_built_from", lambda *_: False)
+    monkeypatch.setattr(gold, "publish", lambda rows, *_: seen.append(plan_text(rows)))
+    gold.current_silver(spark, f"{sf_small}/race_results.parquet")
+    assert f", {gold.SILVER_PARTITIONS})" in seen[0]
+    assert spark.conf.get(gold.INITIAL_PARTITIONS, None) == before
