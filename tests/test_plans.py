@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from trailhouse import jobs
 from trailhouse.operators import analytics, clean, landing, people, star
 from trailhouse.plans import corrections, gold
 from trailhouse.schemas import BRONZE_SCHEMA
+from trailhouse.sources.tables import materialize
 
 
 def plan_text(df) -> str:
@@ -112,3 +115,10 @@ def test_silver_is_dealt_finely(spark, sf_small, monkeypatch):
     gold.current_silver(spark, f"{sf_small}/race_results.parquet")
     assert f", {gold.SILVER_PARTITIONS})" in seen[0]
     assert spark.conf.get(gold.INITIAL_PARTITIONS, None) == before
+
+
+def test_files_hold_a_dictionary_of_profile_keys(spark, tmp_path):
+    keys = spark.range(0, 200_000, 1, 1).select(F.sha2(F.pmod(F.xxhash64("id"), F.lit(18_000)).cast("string"), 256).alias("athlete_id"))
+    materialize(keys, str(tmp_path / "keys"))
+    # Keys of 64 characters, too many for a dictionary of 1 MB; repeated in each row they take 7 MB.
+    assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 3_000_000
