@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from trailhouse import jobs
-from trailhouse.operators import analytics, clean, landing, people, star
+from trailhouse.operators import analytics, clean, landing, people, star, validate
 from trailhouse.plans import corrections, gold
 from trailhouse.schemas import BRONZE_SCHEMA
 from trailhouse.sources.tables import materialize
@@ -122,3 +122,7 @@ def test_files_hold_a_dictionary_of_profile_keys(spark, tmp_path):
     materialize(keys, str(tmp_path / "keys"))
     # Keys of 64 characters, too many for a dictionary of 1 MB; repeated in each row they take 7 MB.
     assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 3_000_000
+
+
+def test_cardinalities_count_binary_keys(spark, sf_small):
+    assert plan_text(validate.key_cardinalities(jobs.silver(spark, sf_small))).count("unhex(") >= 3

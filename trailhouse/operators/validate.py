@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions import dates, patterns
-from trailhouse.schemas import DEDUP_KEYS
+from trailhouse.schemas import DEDUP_KEYS, KEY_COLUMNS
 
 SPEED_COLUMN = "athlete_average_speed"
 
@@ -147,8 +147,12 @@ def _distinct_with_null(column: str) -> Column:
 
 
 def key_cardinalities(silver: DataFrame) -> DataFrame:
-    """Distinct names and keys (a NULL counts as one) against total rows."""
-    return silver.agg(
+    """Distinct names and keys (a NULL counts as one) against total rows.
+
+    Keys are counted in binary form, half as long as their hexadecimal text.
+    """
+    binary = silver.select("event_name", *[F.unhex(c).alias(c) for c in KEY_COLUMNS])
+    return binary.agg(
         _distinct_with_null("event_name").alias("event_names"),
         _distinct_with_null("event_id").alias("event_ids"),
         _distinct_with_null("athlete_id").alias("athlete_ids"),
