@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rows import bronze_rows
 
 from trailhouse.operators import clean
+from trailhouse.plans.gold import GOLD_TABLES
 from trailhouse.plans.medallion import medallion_refresh
 from trailhouse.sources.csv import infer_lines_schema
 from trailhouse.sources.tables import read_table
@@ -110,3 +111,17 @@ def test_medallion_refresh_with_nothing_landed(spark, tmp_path):
         "mart_distance_events": 0,
         "mart_time_events": 0,
     }
+
+
+def test_refresh_replaces_gold_only_when_silver_changed(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    files = lambda: {name: sorted(spark.table(f"gold.{name}").inputFiles()) for name in GOLD_TABLES}
+    land(landing, "a.csv", [HEADER, GOOD], 1_700_000_000)
+    medallion_refresh(spark, landing, warehouse)
+    first = files()
+    medallion_refresh(spark, landing, warehouse)
+    assert files() == first
+    land(landing, "b.csv", [HEADER, GOOD.replace("5:00:00 h", "6:00:00 h")], 1_700_000_100)
+    counts = {r.table_name: r.row_count for r in medallion_refresh(spark, landing, warehouse).collect()}
+    assert counts["fct_results"] == counts["mart_distance_events"] == 2
+    assert all(files()[name] != first[name] for name in GOLD_TABLES)
