@@ -126,3 +126,7 @@ def test_files_hold_a_dictionary_of_profile_keys(spark, tmp_path):
 
 def test_cardinalities_count_binary_keys(spark, sf_small):
     assert plan_text(validate.key_cardinalities(jobs.silver(spark, sf_small))).count("unhex(") >= 3
+
+
+def test_event_sums_travel_without_their_key(spark, sf_small):
+    assert "event_id" not in before_first_shuffle(star.dim_event(jobs.silver(spark, sf_small)))
