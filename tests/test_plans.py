@@ -130,3 +130,8 @@ def test_cardinalities_count_binary_keys(spark, sf_small):
 
 def test_event_sums_travel_without_their_key(spark, sf_small):
     assert "event_id" not in before_first_shuffle(star.dim_event(jobs.silver(spark, sf_small)))
+
+
+def test_silver_stream_state_holds_short_keys(spark, tmp_path):
+    stream = clean.silver_results(spark.readStream.schema(BRONZE_SCHEMA).parquet(str(tmp_path)))
+    assert "unhex(left(result_id" in stream._jdf.queryExecution().analyzed().toString()
