@@ -135,3 +135,12 @@ def test_event_sums_travel_without_their_key(spark, sf_small):
 def test_silver_stream_state_holds_short_keys(spark, tmp_path):
     stream = clean.silver_results(spark.readStream.schema(BRONZE_SCHEMA).parquet(str(tmp_path)))
     assert "unhex(left(result_id" in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_mart_results_travel_with_short_keys(spark, sf_small):
+    tables = jobs.gold(spark, sf_small)
+    # As at size: profiles fit into every task, editions don't.
+    mart = star.mart_distance_events(tables["fct_results"], tables["dim_event"].hint("merge"), tables["dim_athlete"].hint("broadcast"))
+    plan = plan_text(mart)
+    assert "unhex(result_id" in plan
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
