@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from rows import bronze_rows
 
+from trailhouse import jobs
 from trailhouse.operators import clean
+from trailhouse.plans import gold
 from trailhouse.plans.gold import GOLD_TABLES, current_gold, current_silver, gold_refresh
-from trailhouse.sources.catalog import catalog_columns, publish
+from trailhouse.schemas import BRONZE_SCHEMA, KEY_COLUMNS, SILVER_COLUMNS
+from trailhouse.sources.catalog import catalog_columns, publish, publish_folder
 
 
 def rows_of(df):
@@ -47,3 +50,15 @@ def test_reports_follow_their_input(spark, tmp_path):
     bronze_rows(spark, {"athlete_gender": "X"}).write.mode("append").parquet(source)
     assert rows_of(current_silver(spark, source)[0]) == rows_of(clean.silver_results(spark.read.parquet(source)))
     assert current_gold(spark, source)["fct_results"].count() == 2
+
+
+def test_silver_is_stored_without_keys_and_read_with_them(spark, tmp_path):
+    source = str(tmp_path / "results")
+    bronze_rows(spark, {}, {"athlete_gender": None, "athlete_year_of_birth": None}).write.parquet(source)
+    silver, _ = current_silver(spark, source)
+    assert silver.columns == SILVER_COLUMNS
+    assert not set(KEY_COLUMNS) & set(spark.table(gold.SILVER_ROWS).columns)
+    # A stream's table can take the name, and reports can take it back.
+    publish_folder(spark, gold.SILVER, source, BRONZE_SCHEMA)
+    assert spark.table(gold.SILVER).columns == BRONZE_SCHEMA.names
+    assert rows_of(current_silver(spark, source)[0]) == rows_of(clean.silver_results(spark.read.parquet(source)))

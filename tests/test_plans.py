@@ -144,3 +144,9 @@ def test_mart_results_travel_with_short_keys(spark, sf_small):
     plan = plan_text(mart)
     assert "unhex(result_id" in plan
     assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
+def test_silver_measures_are_parsed_after_the_only_shuffle(spark, sf_small):
+    silver = clean.silver_results(jobs.bronze(spark, sf_small))
+    assert plan_text(silver).count("Exchange") == 1
+    assert "athlete_average_speed" not in before_first_shuffle(silver) and "event_distance_km" not in before_first_shuffle(silver)

@@ -92,14 +92,14 @@ def results_mart(
     Filters on the fact's own type, before the joins, so results of mixed-type
     events are never routed by the dimension's type. There are far fewer
     profiles than editions, so profiles come first, and their key does not
-    travel to the editions. The other keys do so in binary form, half as long.
+    travel to the editions. Keys travel in binary form, half as long.
     """
     binary = lambda key: F.unhex(key).alias(key)
     typed = fact.filter(F.col("event_type") == event_type).select(
-        binary("result_id"), binary("event_id"), "athlete_id", "athlete_performance", "athlete_average_speed"
+        binary("result_id"), binary("event_id"), binary("athlete_id"), "athlete_performance", "athlete_average_speed"
     )
     ev = events.select(binary("event_id"), *[c for c in EVENT_ATTRIBUTES if c != "event_type"])
-    ath = athletes.select("athlete_id", *ATHLETE_ATTRIBUTES)
+    ath = athletes.select(binary("athlete_id"), *ATHLETE_ATTRIBUTES)
     joined = typed.join(ath, "athlete_id", "left").drop("athlete_id").join(ev, "event_id", "left")
     return joined.withColumn("result_id", F.lower(F.hex("result_id"))).select(*MART_COLUMNS)
 

@@ -23,6 +23,7 @@ SCHEMAS = {
 TABLES = {
     "bronze.race_results": "One row per landed record of a race result, with the file it came from",
     "silver.silver_results": "One row per valid result, with event, profile and result keys",
+    "silver.results_without_keys": "One row per valid result, as silver_results stores it for reports",
     "gold.dim_event": "One row per event edition with its attributes and summed finishers",
     "gold.dim_athlete": "Distinct demographic profiles of athletes; not single people",
     "gold.dim_person": "One row per person number with settled country, birth year and gender",
@@ -55,10 +56,24 @@ def publish(rows: DataFrame, table: str, built_from: str = "") -> DataFrame:
     return spark.table(table)
 
 
+def _drop(spark: SparkSession, table: str) -> None:
+    """Take a name from whatever has it, a table or a view."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(table).tableType == 'VIEW' else 'TABLE'} {table}")
+
+
+def publish_view(spark: SparkSession, table: str, query: str, built_from: str = "") -> DataFrame:
+    """Name a query like a table. It is run by whoever reads it, for the columns that they use, and stores nothing."""
+    create_schemas(spark)
+    _drop(spark, table)
+    spark.sql(f"CREATE VIEW {table} COMMENT '{TABLES[table]}' TBLPROPERTIES ('{BUILT_FROM}' = '{built_from}') AS {query}")
+    return spark.table(table)
+
+
 def publish_folder(spark: SparkSession, table: str, path: str, schema: T.StructType) -> DataFrame:
     """Name the table that a stream keeps at ``path``. Its files stay where they are, also when it is named anew."""
     create_schemas(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _drop(spark, table)
     spark.catalog.createTable(table, path=path, source="parquet", schema=schema, description=TABLES[table])
     return spark.table(table)
 
