@@ -62,3 +62,10 @@ def test_silver_is_stored_without_keys_and_read_with_them(spark, tmp_path):
     publish_folder(spark, gold.SILVER, source, BRONZE_SCHEMA)
     assert spark.table(gold.SILVER).columns == BRONZE_SCHEMA.names
     assert rows_of(current_silver(spark, source)[0]) == rows_of(clean.silver_results(spark.read.parquet(source)))
+
+
+def test_full_date_results_are_stored_without_keys(spark, tmp_path):
+    bronze_rows(spark, {"event_dates": "31.08.-01.09.2019"}).write.parquet(str(tmp_path / "race_results.parquet"))
+    found = jobs.silver_results_full_dates(spark, str(tmp_path))
+    stored = spark.read.parquet(*found.inputFiles())
+    assert found.count() == 1 and found.columns == SILVER_COLUMNS and not set(KEY_COLUMNS) & set(stored.columns)
