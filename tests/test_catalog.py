@@ -69,3 +69,23 @@ def test_full_date_results_are_stored_without_keys(spark, tmp_path):
     found = jobs.silver_results_full_dates(spark, str(tmp_path))
     stored = spark.read.parquet(*found.inputFiles())
     assert found.count() == 1 and found.columns == SILVER_COLUMNS and not set(KEY_COLUMNS) & set(stored.columns)
+
+
+#: Two made-up results whose profiles have the same key, since it skips what is missing.
+SAME_KEY = (
+    {"athlete_gender": "M", "athlete_age_category": None},
+    {"athlete_gender": None, "athlete_age_category": "M", "athlete_performance": "6:00:00 h"},
+)
+
+
+def stored_by(monkeypatch, report, spark, folder) -> tuple[list[str], list[str]]:
+    """Gold tables that a report stores, and its rows."""
+    built, rebuild = [], gold.rebuild_gold_table
+    monkeypatch.setattr(gold, "rebuild_gold_table", lambda silver, name, state: built.append(name) or rebuild(silver, name, state))
+    return built, rows_of(report(spark, folder))
+
+
+def test_repeated_profiles_need_only_their_dimension(spark, tmp_path, monkeypatch):
+    bronze_rows(spark, *SAME_KEY).write.parquet(str(tmp_path / "race_results.parquet"))
+    built, rows = stored_by(monkeypatch, jobs.duplicate_dimension_rows, spark, str(tmp_path))
+    assert built == ["dim_athlete"] and len(rows) == 2

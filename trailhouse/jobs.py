@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, events, landing, people, profile, star, validate
-from trailhouse.plans.gold import current_gold, current_silver, gold_refresh, rebuilt, store_silver_rows
+from trailhouse.plans.gold import GOLD_TABLES, current_gold, current_silver, gold_refresh, rebuilt, store_silver_rows
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
@@ -36,9 +36,9 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_silver(spark, input_path(data_dir, "race_results"))[0]
 
 
-def gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five gold tables of the current silver."""
-    return current_gold(spark, input_path(data_dir, "race_results"))
+def gold(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The named gold tables of the current silver, or all five."""
+    return current_gold(spark, input_path(data_dir, "race_results"), list(names) or GOLD_TABLES)
 
 
 def _gold(spark: SparkSession, data_dir: str):
@@ -408,7 +408,7 @@ def mart_completeness(spark, data_dir):
 
 
 def duplicate_dimension_rows(spark, data_dir):
-    return validate.duplicate_dimension_rows(gold(spark, data_dir)["dim_athlete"], "athlete_id")
+    return validate.duplicate_dimension_rows(gold(spark, data_dir, "dim_athlete")["dim_athlete"], "athlete_id")
 
 
 def silver_mart_parity(spark, data_dir):
