@@ -89,3 +89,9 @@ def test_repeated_profiles_need_only_their_dimension(spark, tmp_path, monkeypatc
     bronze_rows(spark, *SAME_KEY).write.parquet(str(tmp_path / "race_results.parquet"))
     built, rows = stored_by(monkeypatch, jobs.duplicate_dimension_rows, spark, str(tmp_path))
     assert built == ["dim_athlete"] and len(rows) == 2
+
+
+def test_monthly_counts_store_no_results(spark, tmp_path, monkeypatch):
+    bronze_rows(spark, {}, {"event_name": "Lake Run (SWE)"}).write.parquet(str(tmp_path / "race_results.parquet"))
+    built, rows = stored_by(monkeypatch, jobs.monthly_event_counts, spark, str(tmp_path))
+    assert built == ["dim_event", "dim_athlete"] and len(rows) == 1 and "event_count=2" in rows[0]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators import analytics, clean, events, landing, people, profile, star, validate
-from trailhouse.plans.gold import GOLD_TABLES, current_gold, current_silver, gold_refresh, rebuilt, store_silver_rows
+from trailhouse.plans.gold import GOLD_TABLES, current_gold, current_mart, current_silver, gold_refresh, rebuilt, store_silver_rows
 from trailhouse.rules import FULL_DATE_RULES, LEGACY_RULES
 from trailhouse.schemas import SILVER_COLUMNS
 from trailhouse.sources.csv import infer_lines_schema
@@ -47,8 +47,7 @@ def _gold(spark: SparkSession, data_dir: str):
 
 
 def _marts(spark: SparkSession, data_dir: str):
-    g = gold(spark, data_dir)
-    return g["mart_distance_events"], g["mart_time_events"]
+    return tuple(current_mart(spark, input_path(data_dir, "race_results"), f"mart_{kind}_events") for kind in ("distance", "time"))
 
 
 # ---------------------------------------------------------------- cleaning
