@@ -95,3 +95,11 @@ def test_monthly_counts_store_no_results(spark, tmp_path, monkeypatch):
     bronze_rows(spark, {}, {"event_name": "Lake Run (SWE)"}).write.parquet(str(tmp_path / "race_results.parquet"))
     built, rows = stored_by(monkeypatch, jobs.monthly_event_counts, spark, str(tmp_path))
     assert built == ["dim_event", "dim_athlete"] and len(rows) == 1 and "event_count=2" in rows[0]
+
+
+def test_mart_parity_counts_the_same_without_stored_marts(spark, tmp_path, monkeypatch):
+    bronze_rows(spark, *SAME_KEY).write.parquet(str(tmp_path / "race_results.parquet"))
+    built, rows = stored_by(monkeypatch, jobs.silver_mart_parity, spark, str(tmp_path))
+    assert built == ["dim_event", "dim_athlete"]
+    jobs.gold(spark, str(tmp_path))
+    assert len(built) == 5 and rows_of(jobs.silver_mart_parity(spark, str(tmp_path))) == rows

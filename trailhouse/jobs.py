@@ -411,8 +411,7 @@ def duplicate_dimension_rows(spark, data_dir):
 
 
 def silver_mart_parity(spark, data_dir):
-    g = gold(spark, data_dir)
-    return validate.silver_mart_parity(silver(spark, data_dir), g["mart_distance_events"], g["mart_time_events"])
+    return validate.silver_mart_parity(silver(spark, data_dir), *_marts(spark, data_dir))
 
 
 def mixed_type_events(spark, data_dir):
